@@ -37,6 +37,11 @@ BOWLING_MEASURES = {
 FIELDING_HORIZONS = [300, 1000]
 
 
+BATTING_RATIO_NAMES = [f"batting_avg_{h}" for h in ALL_HORIZONS] + [f"batting_sr_{h}" for h in ALL_HORIZONS]
+BOWLING_RATIO_NAMES = ([f"bowling_avg_{h}" for h in ALL_HORIZONS] + [f"bowling_sr_{h}" for h in ALL_HORIZONS]
+                       + [f"bowling_eco_{h}" for h in ALL_HORIZONS])
+
+
 def rolled_columns(stems: list[str]) -> list[str]:
     return [f"{stem}_{h}" for stem in stems for h in ALL_HORIZONS]
 
@@ -116,7 +121,7 @@ def batter_match_stage(balls: DataFrame) -> DataFrame:
     rolled = with_rolling_sums(base, "player_id", BATTING_MEASURES, HORIZONS, VENUE_HORIZON)
     rolled = rolled.withColumns(batting_ratio_columns())
     cols = (BATTER_KEYS + list(BATTING_MEASURES) + rolled_columns(list(BATTING_MEASURES.values()))
-            + list(batting_ratio_columns()))
+            + BATTING_RATIO_NAMES)
     return rolled.select(*cols)
 
 
@@ -126,7 +131,7 @@ def bowler_match_stage(balls: DataFrame) -> DataFrame:
     rolled = with_rolling_sums(base, "player_id", BOWLING_MEASURES, HORIZONS, VENUE_HORIZON)
     rolled = rolled.withColumns(bowling_ratio_columns())
     cols = (BOWLER_KEYS + list(BOWLING_MEASURES) + rolled_columns(list(BOWLING_MEASURES.values()))
-            + list(bowling_ratio_columns()))
+            + BOWLING_RATIO_NAMES)
     return rolled.select(*cols)
 
 
