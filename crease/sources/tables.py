@@ -81,10 +81,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", key: str = "dt") -> None:
     """Writes ``df`` as Parquet partitioned by ``key``.
 
-    Rows are first clustered by the partition key so that each task writes few
-    files per date instead of one file per (task, date) pair.
+    Rows are first hash-clustered by the partition key, so each date is
+    written by one task as one file instead of one file per (task, date)
+    pair. The partition count is the session's shuffle partition setting,
+    given explicitly so that adaptive execution does not fold the write into
+    a handful of tasks.
     """
-    (df.repartition(key).sortWithinPartitions(key)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(n, key).sortWithinPartitions(key)
        .write.mode(mode).partitionBy(key).parquet(path))
 
 
