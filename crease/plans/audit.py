@@ -42,7 +42,8 @@ WITH p AS (
   UNION ALL SELECT match_id, bowler_id, bowler_name FROM deliveries
   UNION ALL SELECT match_id, wicket_player_id, wicket_player_name FROM deliveries
   UNION ALL SELECT match_id, wicket_fielder_id, wicket_fielder_name FROM deliveries)
-SELECT player_id, list_sort(list(DISTINCT name)) AS names, CAST(count(DISTINCT name) AS INTEGER) AS n_names,
+SELECT player_id, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names,
+  CAST(count(DISTINCT name) AS INTEGER) AS n_names,
   count(DISTINCT match_id) AS n_matches
 FROM p WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(DISTINCT name) > 1
 """
