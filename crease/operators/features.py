@@ -38,7 +38,7 @@ def _stat_columns() -> tuple[list[str], list[str], list[str]]:
             [c for c in field if c not in drop])
 
 
-def player_feature_table(balls: DataFrame) -> DataFrame:
+def player_feature_table(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """One row per (player, match, day) with every role's statistics and the points label.
 
     The role stages are stacked and merged by one aggregation; a role's
@@ -47,9 +47,10 @@ def player_feature_table(balls: DataFrame) -> DataFrame:
     none). After scoring, numeric NULLs become 0.
     """
     bat_cols, bowl_cols, field_cols = _stat_columns()
-    bat = stages.batter_match_stage(balls)
-    bowl = stages.bowler_match_stage(balls)
-    field = stages.fielder_match_stage(balls)
+    roles = stages.role_rows(balls) if roles is None else roles
+    bat = stages.batter_match_stage(balls, roles)
+    bowl = stages.bowler_match_stage(balls, roles)
+    field = stages.fielder_match_stage(balls, roles)
     stacked = (bat.unionByName(bowl, allowMissingColumns=True)
                .unionByName(field, allowMissingColumns=True))
     stats = bat_cols + bowl_cols + field_cols
@@ -75,23 +76,23 @@ def _pre_match_ratios() -> dict[str, Column]:
 MEASURE_STEMS = {**stages.BATTING_MEASURES, **stages.BOWLING_MEASURES}
 
 
-def match_rows(balls: DataFrame) -> DataFrame:
+def match_rows(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (player, match, day): ground and gender of the match, all role measures and points."""
-    venues = balls.groupBy("match_id", "dt").agg(
-        F.max("venue_name").alias("venue_name"),
-        F.max(F.when(F.col("gender") == "male", 1).otherwise(0)).alias("is_male"))
-    rows = player_match_measures(balls).join(venues, ["match_id", "dt"])
+    roles = stages.role_rows(balls) if roles is None else roles
+    venues = roles.groupBy("match_id", "dt").agg(F.max("venue_name").alias("venue_name"),
+                                                 F.max("is_male").alias("is_male"))
+    rows = player_match_measures(balls, roles).join(venues, ["match_id", "dt"])
     return rows.withColumn("fantasy_points", fantasy_points_of_row())
 
 
-def pre_match_features(balls: DataFrame) -> DataFrame:
+def pre_match_features(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Features from matches strictly before each row's day: d - N < dt < d.
 
     Windows run per (player, gender) over daily sums of all roles, so a row
     never sees its own match, a later one or anything on the same day. Venue
     horizons use the match's own ground. No history gives 0.
     """
-    rows = match_rows(balls)
+    rows = match_rows(balls, roles)
     daily = rows.groupBy("player_id", "is_male", "dt").agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURE_STEMS])
     day = F.unix_date(F.col("dt"))
@@ -148,9 +149,9 @@ def snapshot_sums(pairs: DataFrame, history: DataFrame, block_days: int = 64) ->
     return joined.groupBy("request_id", F.col("_player").alias("player_id")).agg(*aggs)
 
 
-def snapshot_history(balls: DataFrame) -> DataFrame:
+def snapshot_history(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (player, gender, ground, day) sums of the role measures, the snapshot's history."""
-    rows = match_rows(balls)
+    rows = match_rows(balls, roles)
     return rows.groupBy("player_id", "is_male", "venue_name", "dt").agg(
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURE_STEMS])
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import fantasy_points_of_row
-from crease.operators.stages import batter_match, bowler_match, fielder_match
+from crease.operators.stages import batter_match, bowler_match, fielder_match, role_rows
 
 BATTING = ["batter_run_sum", "balls_faced", "dismissals", "boundary_count", "six_count"]
 BOWLING = ["total_run_sum", "deliveries", "wicket_sum", "maiden_count"]
@@ -21,18 +21,19 @@ MEASURES = BATTING + BOWLING + FIELDING
 KEY = ["player_id", "match_id", "dt"]
 
 
-def player_match_measures(balls: DataFrame) -> DataFrame:
+def player_match_measures(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """One row per (player, match, day) that batted, bowled or was named as a fielder."""
-    bat = batter_match(balls).select(*KEY, *BATTING)
-    bowl = bowler_match(balls).select(*KEY, *BOWLING)
-    field = fielder_match(balls).select(*KEY, *FIELDING)
+    roles = role_rows(balls) if roles is None else roles
+    bat = batter_match(balls, roles).select(*KEY, *BATTING)
+    bowl = bowler_match(balls, roles).select(*KEY, *BOWLING)
+    field = fielder_match(balls, roles).select(*KEY, *FIELDING)
     stacked = bat.unionByName(bowl, allowMissingColumns=True).unionByName(field, allowMissingColumns=True)
     return stacked.groupBy(*KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
 
 
-def fantasy_points(balls: DataFrame) -> DataFrame:
+def fantasy_points(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Fantasy points of every player in every match of ``balls``."""
-    return (player_match_measures(balls)
+    return (player_match_measures(balls, roles)
             .select(*KEY, fantasy_points_of_row().alias("fantasy_points")))
 
 

@@ -72,52 +72,96 @@ BOWLER_KEYS = ["player_id", "bowler_name", "match_id", "dt", "venue_name", "is_m
 FIELDER_KEYS = ["player_id", "wicket_fielder_name", "match_id", "dt", "is_male"]
 
 
-def batter_match(balls: DataFrame) -> DataFrame:
-    """Per (batter, match, day, venue, gender): runs, balls, dismissals, fours and sixes."""
-    flagged = delivery_flags(balls)
-    return (flagged.groupBy(F.col("batter_id").alias("player_id"), "match_id", "dt", "venue_name", "is_male")
-            .agg(F.max("batter_name").alias("batter_name"),
-                 F.sum("batter_runs").alias("batter_run_sum"),
-                 F.count(F.lit(1)).alias("balls_faced"),
-                 F.sum("is_dismissed").cast("bigint").alias("dismissals"),
-                 F.sum("is_boundary").cast("bigint").alias("boundary_count"),
-                 F.sum("is_six").cast("bigint").alias("six_count")))
+MATCH_KEYS = ["player_id", "match_id", "dt", "venue_name", "is_male"]
+
 
+def role_rows(balls: DataFrame) -> DataFrame:
+    """Every role's measures per (player, match, day, ground, gender), from one scan.
 
-def bowler_over(balls: DataFrame) -> DataFrame:
-    """Per bowler, match and over number (innings merged): runs, wickets, balls, maiden flag."""
+    Each ball yields a batting record, a bowling record and, when a fielder is
+    named, a fielding record, each filling only its own role's columns. They
+    are summed per (player, match, day, ground, gender, over) with a map-side
+    partial aggregate (bowling keeps the over, so maidens can be counted; the
+    other roles leave it NULL), then per match. The role tables are filters on
+    this aggregate's outputs, which the optimizer cannot push below it, so all
+    of them share one scan of the deliveries and one shuffle.
+    """
     flagged = delivery_flags(balls)
-    return (flagged.groupBy(F.col("bowler_id").alias("player_id"), "match_id", "dt", "venue_name", "is_male",
-                            "over_number")
-            .agg(F.max("bowler_name").alias("bowler_name"),
-                 F.sum("total_runs").alias("over_runs"),
-                 F.sum("is_wicket").alias("over_wickets"),
-                 F.count(F.lit(1)).alias("over_balls"))
-            .withColumn("is_maiden", F.when(F.col("over_runs") == 0, 1).otherwise(0)))
-
-
-def bowler_match(balls: DataFrame) -> DataFrame:
-    """Per (bowler, match, day, venue, gender): runs conceded, deliveries, wickets, maidens."""
-    return (bowler_over(balls)
-            .groupBy("player_id", "match_id", "dt", "venue_name", "is_male")
-            .agg(F.max("bowler_name").alias("bowler_name"),
-                 F.sum("over_runs").cast("bigint").alias("total_run_sum"),
-                 F.sum("over_balls").cast("bigint").alias("deliveries"),
-                 F.sum("over_wickets").cast("bigint").alias("wicket_sum"),
-                 F.sum("is_maiden").cast("bigint").alias("maiden_count")))
-
-
-def fielder_match(balls: DataFrame) -> DataFrame:
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    none_l, none_s = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    c = F.col
+
+    def record(player, over, bat_name, bowl_name, field_name, bat, bowl, field):
+        bat_runs, bat_balls, out, four, six = bat
+        bowl_runs, bowl_balls, wickets = bowl
+        field_rec, fielding = field
+        return F.struct(player.alias("player_id"), over.alias("over_number"), bat_name.alias("bat_name"),
+                        bowl_name.alias("bowl_name"), field_name.alias("field_name"),
+                        bat_runs.cast("bigint").alias("bat_runs"), bat_balls.alias("bat_balls"),
+                        out.cast("bigint").alias("bat_out"), four.cast("bigint").alias("bat_four"),
+                        six.cast("bigint").alias("bat_six"), bowl_runs.cast("bigint").alias("bowl_runs"),
+                        bowl_balls.alias("bowl_balls"), wickets.cast("bigint").alias("bowl_wickets"),
+                        field_rec.alias("field_records"), fielding.cast("bigint").alias("fielding"))
+
+    no_bat = (zero, zero, zero, zero, zero)
+    no_bowl = (zero, zero, zero)
+    no_field = (zero, zero)
+    records = F.array_compact(F.array(
+        record(c("batter_id"), none_l, c("batter_name"), none_s, none_s,
+               (c("batter_runs"), one, c("is_dismissed"), c("is_boundary"), c("is_six")), no_bowl, no_field),
+        record(c("bowler_id"), c("over_number"), none_s, c("bowler_name"), none_s,
+               no_bat, (c("total_runs"), one, c("is_wicket")), no_field),
+        F.when(c("wicket_fielder_id").isNotNull(),
+               record(c("wicket_fielder_id"), none_l, none_s, none_s, c("wicket_fielder_name"),
+                      no_bat, no_bowl, (one, c("is_dismissed"))))))
+    exploded = flagged.select("match_id", "dt", "venue_name", "is_male", F.explode(records).alias("r")) \
+        .select("match_id", "dt", "venue_name", "is_male", "r.*")
+    sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
+            "bowl_wickets", "field_records", "fielding"]
+    names = ["bat_name", "bowl_name", "field_name"]
+    per_over = exploded.groupBy(*MATCH_KEYS, "over_number").agg(
+        *[F.max(n).alias(n) for n in names], *[F.sum(m).alias(m) for m in sums])
+    maiden = (F.col("bowl_balls") > 0) & (F.col("bowl_runs") == 0)
+    return per_over.groupBy(*MATCH_KEYS).agg(
+        *[F.max(n).alias(n) for n in names], *[F.sum(m).alias(m) for m in sums],
+        F.count_if(maiden).alias("bowl_maidens"))
+
+
+def batter_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+    """Per (batter, match, day, venue, gender): runs, balls, dismissals, fours and sixes."""
+    roles = role_rows(balls) if roles is None else roles
+    return roles.where(F.col("bat_balls") > 0).select(
+        "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bat_name").alias("batter_name"),
+        F.col("bat_runs").alias("batter_run_sum"), F.col("bat_balls").alias("balls_faced"),
+        F.col("bat_out").alias("dismissals"), F.col("bat_four").alias("boundary_count"),
+        F.col("bat_six").alias("six_count"))
+
+
+def bowler_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+    """Per (bowler, match, day, venue, gender): runs conceded, deliveries, wickets, maidens.
+
+    All extras are charged to the bowler and every wicket credited; a maiden
+    is an over number (innings merged) in which the bowler conceded nothing.
+    """
+    roles = role_rows(balls) if roles is None else roles
+    return roles.where(F.col("bowl_balls") > 0).select(
+        "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bowl_name").alias("bowler_name"),
+        F.col("bowl_runs").alias("total_run_sum"), F.col("bowl_balls").alias("deliveries"),
+        F.col("bowl_wickets").alias("wicket_sum"), F.col("bowl_maidens").alias("maiden_count"))
+
+
+def fielder_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per named fielder and match: dismissals where the striker was out (non-striker run outs add 0)."""
-    flagged = delivery_flags(balls.where(F.col("wicket_fielder_id").isNotNull()))
-    return (flagged.groupBy(F.col("wicket_fielder_id").alias("player_id"), "match_id", "dt", "is_male")
-            .agg(F.max("wicket_fielder_name").alias("wicket_fielder_name"),
-                 F.sum("is_dismissed").cast("bigint").alias("fielding_wicket_sum")))
+    roles = role_rows(balls) if roles is None else roles
+    return (roles.where(F.col("field_records") > 0)
+            .groupBy("player_id", "match_id", "dt", "is_male")
+            .agg(F.max("field_name").alias("wicket_fielder_name"),
+                 F.sum("fielding").cast("bigint").alias("fielding_wicket_sum")))
 
 
-def batter_match_stage(balls: DataFrame) -> DataFrame:
+def batter_match_stage(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Batting per match with 30/90/300/1000-day and 1000-day-at-venue sums and ratios."""
-    base = batter_match(balls)
+    base = batter_match(balls, roles)
     rolled = with_rolling_sums(base, "player_id", BATTING_MEASURES, HORIZONS, VENUE_HORIZON)
     rolled = rolled.withColumns(batting_ratio_columns())
     cols = (BATTER_KEYS + list(BATTING_MEASURES) + rolled_columns(list(BATTING_MEASURES.values()))
@@ -125,9 +169,9 @@ def batter_match_stage(balls: DataFrame) -> DataFrame:
     return rolled.select(*cols)
 
 
-def bowler_match_stage(balls: DataFrame) -> DataFrame:
+def bowler_match_stage(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Bowling per match with 30/90/300/1000-day and 1000-day-at-venue sums and ratios."""
-    base = bowler_match(balls)
+    base = bowler_match(balls, roles)
     rolled = with_rolling_sums(base, "player_id", BOWLING_MEASURES, HORIZONS, VENUE_HORIZON)
     rolled = rolled.withColumns(bowling_ratio_columns())
     cols = (BOWLER_KEYS + list(BOWLING_MEASURES) + rolled_columns(list(BOWLING_MEASURES.values()))
@@ -135,9 +179,9 @@ def bowler_match_stage(balls: DataFrame) -> DataFrame:
     return rolled.select(*cols)
 
 
-def fielder_match_stage(balls: DataFrame) -> DataFrame:
+def fielder_match_stage(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Fielding per match with 300- and 1000-day sums."""
-    base = fielder_match(balls)
+    base = fielder_match(balls, roles)
     rolled = with_rolling_sums(base, "player_id", {"fielding_wicket_sum": "fielding_wicket_sum"},
                                FIELDING_HORIZONS)
     return rolled.select(*FIELDER_KEYS, "fielding_wicket_sum", "fielding_wicket_sum_300D",

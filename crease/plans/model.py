@@ -11,7 +11,7 @@ from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators import people as ppl
 from crease.operators import ranking
-from crease.plans.stages import feature_balls
+from crease.plans.stages import feature_roles
 from crease.session import output_path
 from crease.sources.tables import read_back, read_table, write_by_date, write_table
 
@@ -23,13 +23,13 @@ ID_COLUMNS = ["player_id", "match_id", "dt"]
 def player_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the per (player, match, day) feature table with the points label."""
     path = output_path(spark, "player_feature_table", out_dir)
-    write_by_date(ft.player_feature_table(feature_balls(spark, data_dir)), path)
+    write_by_date(ft.player_feature_table(None, feature_roles(spark, data_dir)), path)
     return read_back(spark, path)
 
 
 def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features from matches strictly before each row's day."""
-    return ft.pre_match_features(feature_balls(spark, data_dir))
+    return ft.pre_match_features(None, feature_roles(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def pre_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains and scores the points model on leakage-free pre-match features."""
-    rows = mdl.split_by_match(ft.pre_match_features(feature_balls(spark, data_dir)))
+    rows = mdl.split_by_match(ft.pre_match_features(None, feature_roles(spark, data_dir)))
     path = output_path(spark, "pre_match_rows", out_dir)
     write_table(rows, path)
     rows = read_back(spark, path)
@@ -110,7 +110,7 @@ def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Ranks each request's named players by predicted points at the venue as of the day."""
     model, _, _ = _trained(spark, data_dir, out_dir)
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(feature_balls(spark, data_dir)))
+    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
     scored = mdl.score_with_trees(model, snap, MODEL_INPUTS)
     rank = F.rank().over(Window.partitionBy("request_id").orderBy(F.col("prediction").desc())).cast("int")
     return scored.select("request_id", "player_id", "unique_name", "prediction", rank.alias("predicted_rank"))
@@ -121,7 +121,7 @@ def squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "squad_requests")
     people = read_table(spark, data_dir, "people")
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(feature_balls(spark, data_dir)))
+    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
     counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_people"))
     with_hist = snap.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_with_history"))
     keys = people.select(ppl.surname_key(F.col("unique_name")).alias("surname")).distinct()
@@ -146,12 +146,12 @@ def people_search(spark: SparkSession, data_dir: str, text: str = "el") -> DataF
 def venue_search(spark: SparkSession, data_dir: str, text: str = "oval",
                  as_of: _dt.date = _dt.date(2026, 12, 31)) -> DataFrame:
     """Recently used grounds whose name contains a text."""
-    return ppl.venue_search(ft.player_feature_table(feature_balls(spark, data_dir)), text, as_of)
+    return ppl.venue_search(ft.player_feature_table(None, feature_roles(spark, data_dir)), text, as_of)
 
 
 def scoring_requests(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` feature rows with a ground as JSON scoring requests."""
-    rows = (ft.player_feature_table(feature_balls(spark, data_dir)).where(F.col("venue_name").isNotNull())
+    rows = (ft.player_feature_table(None, feature_roles(spark, data_dir)).where(F.col("venue_name").isNotNull())
             .select("dt", "match_id", "player_id", "venue_name")
             .orderBy("dt", "match_id", "player_id").limit(n))
     i = (F.row_number().over(Window.orderBy("dt", "match_id", "player_id")) - 1).cast("int")

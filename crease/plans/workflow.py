@@ -12,7 +12,8 @@ from crease.operators import model as mdl
 from crease.operators.scope import t20_scope
 from crease.plans import ingest
 from crease.plans.model import MODEL_INPUTS, evaluate_predictions
-from crease.session import cut_lineage, output_path
+from crease.operators.stages import role_rows
+from crease.session import cut_lineage, materialize, output_path
 from crease.sources.tables import read_back, read_table, table_path, write_by_date, write_table
 
 
@@ -33,7 +34,8 @@ def end_to_end(spark: SparkSession, data_dir: str, mode: str = "incremental", ou
         ingest.load_incremental(spark, files, [base, target], target, staging, out_dir)
         deliveries = ingest.stored_deliveries(spark, [base, target])
     features_path = output_path(spark, "player_feature_table", out_dir)
-    write_by_date(ft.player_feature_table(t20_scope(deliveries)), features_path)
+    roles = materialize(role_rows(t20_scope(deliveries)), "roles")
+    write_by_date(ft.player_feature_table(None, roles), features_path)
     table = mdl.split_by_match(read_back(spark, features_path))
     train_path, test_path = output_path(spark, "train_rows", out_dir), output_path(spark, "test_rows", out_dir)
     write_table(table.where(F.col("split") == "train"), train_path)

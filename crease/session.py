@@ -84,6 +84,18 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     return f"{run_folder(spark)}/{name}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet in this run's shared folder and continues from the written table.
+
+    Used where several branches of a job read the same intermediate: they then
+    share one computation (each reading only the columns it needs), and a lost
+    executor recomputes from the table rather than from the raw scan.
+    """
+    path = f"{run_folder(df.sparkSession)}/intermediate/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and continue from it.
 
