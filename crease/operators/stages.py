@@ -75,7 +75,10 @@ FIELDER_KEYS = ["player_id", "wicket_fielder_name", "match_id", "dt", "is_male"]
 MATCH_KEYS = ["player_id", "match_id", "dt", "venue_name", "is_male"]
 
 
-def role_rows(balls: DataFrame) -> DataFrame:
+ROLES = ("bat", "bowl", "field")
+
+
+def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
     """Every role's measures per (player, match, day, ground, gender), from one scan.
 
     Each ball yields a batting record, a bowling record and, when a fielder is
@@ -106,14 +109,16 @@ def role_rows(balls: DataFrame) -> DataFrame:
     no_bat = (zero, zero, zero, zero, zero)
     no_bowl = (zero, zero, zero)
     no_field = (zero, zero)
-    records = F.array_compact(F.array(
-        record(c("batter_id"), none_l, c("batter_name"), none_s, none_s,
-               (c("batter_runs"), one, c("is_dismissed"), c("is_boundary"), c("is_six")), no_bowl, no_field),
-        record(c("bowler_id"), c("over_number"), none_s, c("bowler_name"), none_s,
-               no_bat, (c("total_runs"), one, c("is_wicket")), no_field),
-        F.when(c("wicket_fielder_id").isNotNull(),
-               record(c("wicket_fielder_id"), none_l, none_s, none_s, c("wicket_fielder_name"),
-                      no_bat, no_bowl, (one, c("is_dismissed"))))))
+    by_role = {
+        "bat": record(c("batter_id"), none_l, c("batter_name"), none_s, none_s,
+                      (c("batter_runs"), one, c("is_dismissed"), c("is_boundary"), c("is_six")), no_bowl, no_field),
+        "bowl": record(c("bowler_id"), c("over_number"), none_s, c("bowler_name"), none_s,
+                       no_bat, (c("total_runs"), one, c("is_wicket")), no_field),
+        "field": F.when(c("wicket_fielder_id").isNotNull(),
+                        record(c("wicket_fielder_id"), none_l, none_s, none_s, c("wicket_fielder_name"),
+                               no_bat, no_bowl, (one, c("is_dismissed")))),
+    }
+    records = F.array_compact(F.array(*[by_role[r] for r in roles]))
     exploded = flagged.select("match_id", "dt", "venue_name", "is_male", F.explode(records).alias("r")) \
         .select("match_id", "dt", "venue_name", "is_male", "r.*")
     sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
@@ -129,7 +134,7 @@ def role_rows(balls: DataFrame) -> DataFrame:
 
 def batter_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (batter, match, day, venue, gender): runs, balls, dismissals, fours and sixes."""
-    roles = role_rows(balls) if roles is None else roles
+    roles = role_rows(balls, ("bat",)) if roles is None else roles
     return roles.where(F.col("bat_balls") > 0).select(
         "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bat_name").alias("batter_name"),
         F.col("bat_runs").alias("batter_run_sum"), F.col("bat_balls").alias("balls_faced"),
@@ -143,7 +148,7 @@ def bowler_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     All extras are charged to the bowler and every wicket credited; a maiden
     is an over number (innings merged) in which the bowler conceded nothing.
     """
-    roles = role_rows(balls) if roles is None else roles
+    roles = role_rows(balls, ("bowl",)) if roles is None else roles
     return roles.where(F.col("bowl_balls") > 0).select(
         "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bowl_name").alias("bowler_name"),
         F.col("bowl_runs").alias("total_run_sum"), F.col("bowl_balls").alias("deliveries"),
@@ -152,7 +157,7 @@ def bowler_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
 
 def fielder_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per named fielder and match: dismissals where the striker was out (non-striker run outs add 0)."""
-    roles = role_rows(balls) if roles is None else roles
+    roles = role_rows(balls, ("field",)) if roles is None else roles
     return (roles.where(F.col("field_records") > 0)
             .groupBy("player_id", "match_id", "dt", "is_male")
             .agg(F.max("field_name").alias("wicket_fielder_name"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import lookback as lk
 from crease.operators import stages
-from crease.plans.stages import feature_balls, feature_roles
+from crease.plans.stages import feature_balls
 from crease.sources.tables import read_table
 
 
@@ -17,17 +17,17 @@ def _requests(spark, data_dir):
 
 def batting_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting form of each requested player before the requested day."""
-    return lk.batting_lookback(_requests(spark, data_dir), stages.batter_match(None, feature_roles(spark, data_dir)))
+    return lk.batting_lookback(_requests(spark, data_dir), stages.batter_match(feature_balls(spark, data_dir)))
 
 
 def bowling_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling form of each requested player before the requested day."""
-    return lk.bowling_lookback(_requests(spark, data_dir), stages.bowler_match(None, feature_roles(spark, data_dir)))
+    return lk.bowling_lookback(_requests(spark, data_dir), stages.bowler_match(feature_balls(spark, data_dir)))
 
 
 def fielding_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fielding dismissals of each requested player before the requested day."""
-    roles = feature_roles(spark, data_dir)
+    roles = stages.role_rows(feature_balls(spark, data_dir), ("field",))
     rows = roles.where(F.col("field_records") > 0).select(
         "player_id", "match_id", "dt", "venue_name", F.col("fielding").alias("fielding_wicket_sum"))
     return lk.fielding_lookback(_requests(spark, data_dir), rows)
