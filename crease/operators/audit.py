@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.functions.joins import broadcast_if_small
 from crease.sources.tables import DELIVERY_COLUMNS
 
 # Relative standard deviation asked of the HyperLogLog++ sketches; 1% keeps
@@ -12,18 +13,30 @@ from crease.sources.tables import DELIVERY_COLUMNS
 APPROX_RSD = 0.01
 
 
+BALL_KEY = ["match_id", "dt", "innings_number", "over_number", "ball"]
+
+
 def duplicate_matches(deliveries: DataFrame) -> DataFrame:
     """Matches stored under more than one date, or with rows repeated in every column.
 
-    Rows are counted per distinct full row first (a map-side combine), so a
-    match's rows never need to sit in one task.
+    Two rows can only be equal in every column if they share the ball key
+    (match, day, innings, over, ball), so a first pass over those five narrow
+    columns finds the candidate matches: several days, or a ball key seen
+    twice. Only the candidates' rows are then compared in full, so the wide
+    rows of the whole table are never shuffled.
     """
-    per_row = deliveries.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    per_match = per_row.groupBy("match_id").agg(
+    per_key = deliveries.groupBy(*BALL_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    per_match = per_key.groupBy("match_id").agg(
         F.array_sort(F.collect_set("dt")).alias("dates"),
         F.sum("_n").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct_rows"))
-    return (per_match.where((F.size("dates") > 1) | (F.col("n_rows") > F.col("n_distinct_rows")))
+        F.max("_n").alias("_most"))
+    candidates = per_match.where((F.size("dates") > 1) | (F.col("_most") > 1)).drop("_most")
+    ids = broadcast_if_small(candidates.select("match_id"))
+    rows = deliveries.join(ids, "match_id", "left_semi")
+    distinct = (rows.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+                .groupBy("match_id").agg(F.count(F.lit(1)).alias("n_distinct_rows")))
+    out = candidates.join(distinct, "match_id")
+    return (out.where((F.size("dates") > 1) | (F.col("n_rows") > F.col("n_distinct_rows")))
             .select("match_id", "dates", "n_rows", "n_distinct_rows"))
 
 
