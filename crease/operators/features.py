@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crease.functions.ratios import ratio_or_numerator
 from crease.functions.scoring import fantasy_points_of_row
 from crease.operators import stages
-from crease.operators.points import BATTING, BOWLING, FIELDING, player_match_measures
+from crease.operators.points import FIELDING, player_match_measures
 
 HORIZONS = stages.ALL_HORIZONS
 BATTING_STEMS = list(stages.BATTING_MEASURES.values())
@@ -116,6 +116,8 @@ def pre_match_features(balls: DataFrame, roles: DataFrame | None = None) -> Data
 
 
 SNAPSHOT_HORIZONS = [30, 90, 300, 1000]
+SNAPSHOT_EXTRAS = ["batter_runs_30D_venue", "batter_runs_90D_venue", "batter_runs_300D_venue",
+                   "fielding_wicket_sum_30D", "fielding_wicket_sum_1000D"]
 
 
 def snapshot_sums(pairs: DataFrame, history: DataFrame, block_days: int = 64) -> DataFrame:
@@ -146,6 +148,14 @@ def snapshot_sums(pairs: DataFrame, history: DataFrame, block_days: int = 64) ->
     at_venue = (hist["_d"] > day(req["as_of"]) - longest) & (hist["venue_name"] == req["_venue"])
     for m, stem in MEASURE_STEMS.items():
         aggs.append(F.sum(F.when(at_venue, hist[m]).otherwise(0)).alias(f"{stem}_1000D_venue"))
+    # The snapshot's extra sums: batting runs at the ground over shorter spans, and fielding.
+    for n in [30, 90, 300]:
+        near = (hist["_d"] > day(req["as_of"]) - n) & (hist["venue_name"] == req["_venue"])
+        aggs.append(F.sum(F.when(near, hist["batter_run_sum"]).otherwise(0)).alias(f"batter_runs_{n}D_venue"))
+    for n in [30, 1000]:
+        recent = hist["_d"] > day(req["as_of"]) - n
+        aggs.append(F.sum(F.when(recent, hist["fielding_wicket_sum"]).otherwise(0)).alias(
+            f"fielding_wicket_sum_{n}D"))
     return joined.groupBy("request_id", F.col("_player").alias("player_id")).agg(*aggs)
 
 
@@ -153,7 +163,7 @@ def snapshot_history(balls: DataFrame, roles: DataFrame | None = None) -> DataFr
     """Per (player, gender, ground, day) sums of the role measures, the snapshot's history."""
     rows = match_rows(balls, roles)
     return rows.groupBy("player_id", "is_male", "venue_name", "dt").agg(
-        *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in MEASURE_STEMS])
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in list(MEASURE_STEMS) + FIELDING])
 
 
 def feature_snapshot(pairs: DataFrame, history: DataFrame) -> DataFrame:
@@ -165,7 +175,7 @@ def feature_snapshot(pairs: DataFrame, history: DataFrame) -> DataFrame:
     present = (pairs.join(first, ["player_id", "is_male"])
                .where(F.col("_first") < F.col("as_of")).drop("_first"))
     sums = snapshot_sums(pairs, history)
-    stems = [f"{stem}_{h}" for stem in BATTING_STEMS + BOWLING_STEMS for h in HORIZONS]
+    stems = [f"{stem}_{h}" for stem in BATTING_STEMS + BOWLING_STEMS for h in HORIZONS] + SNAPSHOT_EXTRAS
     out = present.join(sums, ["request_id", "player_id"], "left")
     out = out.na.fill(0, subset=stems).withColumns({c: F.col(c).cast("bigint") for c in stems})
     return out.withColumns(_pre_match_ratios())

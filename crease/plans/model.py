@@ -116,6 +116,15 @@ def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scored.select("request_id", "player_id", "unique_name", "prediction", rank.alias("predicted_rank"))
 
 
+def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per squad request and named player with history: the 50 sums and 25 ratios as of the day."""
+    pairs = _squad_pairs(spark, data_dir)
+    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
+    sums = [f"{stem}_{h}" for stem in ft.BATTING_STEMS + ft.BOWLING_STEMS for h in ft.HORIZONS] + ft.SNAPSHOT_EXTRAS
+    ratios = [c for c in ft.MODEL_INPUTS if c != "is_male" and c not in sums]
+    return snap.select("request_id", "player_id", "venue_name", "as_of", "is_male", *sums, *ratios)
+
+
 def squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: people resolved, those with history to score, and surnames matching nobody."""
     requests = read_table(spark, data_dir, "squad_requests")
@@ -278,3 +287,69 @@ WITH f AS ({PLAYER_FEATURE_TABLE_SQL})
 SELECT DISTINCT venue_name FROM f WHERE dt > DATE '2026-12-31' - 1000 AND contains(lower(venue_name), 'oval')
 ORDER BY venue_name LIMIT 30
 """
+
+
+def _snapshot_sql() -> str:
+    from crease.plans.stages import _SCOPE, PLAYER_MATCH_POINTS_SQL
+    measures = list(ft.MEASURE_STEMS)
+    sums = []
+    for n in [30, 90, 300, 1000]:
+        for m, stem in ft.MEASURE_STEMS.items():
+            sums.append(f"coalesce(sum(h.{m}) FILTER (WHERE h.dt > q.as_of - {n}), 0)::BIGINT AS {stem}_{n}D")
+    for m, stem in ft.MEASURE_STEMS.items():
+        sums.append(f"coalesce(sum(h.{m}) FILTER (WHERE h.dt > q.as_of - 1000 AND h.venue_name = q.venue_name), 0)"
+                    f"::BIGINT AS {stem}_1000D_venue")
+    for n in [30, 90, 300]:
+        sums.append(f"coalesce(sum(h.batter_run_sum) FILTER (WHERE h.dt > q.as_of - {n} AND h.venue_name = "
+                    f"q.venue_name), 0)::BIGINT AS batter_runs_{n}D_venue")
+    for n in [30, 1000]:
+        sums.append(f"coalesce(sum(h.fielding_wicket_sum) FILTER (WHERE h.dt > q.as_of - {n}), 0)::BIGINT "
+                    f"AS fielding_wicket_sum_{n}D")
+    ratios, names = [], []
+    for h in ft.HORIZONS:
+        ratios += [
+            f"CASE WHEN dismissals_{h} <> 0 THEN batter_runs_{h} / dismissals_{h} ELSE batter_runs_{h}::DOUBLE END",
+            f"CASE WHEN balls_faced_{h} <> 0 THEN batter_runs_{h} / balls_faced_{h} ELSE batter_runs_{h}::DOUBLE END",
+            f"CASE WHEN wicket_sum_{h} <> 0 THEN total_runs_{h} / wicket_sum_{h} ELSE total_runs_{h}::DOUBLE END",
+            f"CASE WHEN wicket_sum_{h} <> 0 THEN deliveries_{h} / wicket_sum_{h} ELSE deliveries_{h}::DOUBLE END",
+            f"CASE WHEN deliveries_{h} <> 0 THEN total_runs_{h} * 6 / deliveries_{h} "
+            f"ELSE (total_runs_{h} * 6)::DOUBLE END"]
+        names += [f"batting_avg_{h}", f"batting_sr_{h}", f"bowling_avg_{h}", f"bowling_sr_{h}", f"bowling_eco_{h}"]
+    sum_names = [f"{stem}_{h}" for stem in ft.BATTING_STEMS + ft.BOWLING_STEMS for h in ft.HORIZONS] \
+        + ft.SNAPSHOT_EXTRAS
+    ratio_names = [c for c in ft.MODEL_INPUTS if c != "is_male" and c not in sum_names]
+    return f"""
+WITH bat AS (
+  SELECT batter_id AS player_id, match_id, dt, sum(batter_runs) AS batter_run_sum, count(*) AS balls_faced,
+    sum(CASE WHEN wicket_player_id = batter_id THEN 1 ELSE 0 END) AS dismissals,
+    sum(CASE WHEN batter_runs IN (4, 5) THEN 1 ELSE 0 END) AS boundary_count,
+    sum(CASE WHEN batter_runs >= 6 THEN 1 ELSE 0 END) AS six_count
+  FROM deliveries WHERE {_SCOPE} GROUP BY ALL),
+ov AS (SELECT bowler_id AS player_id, match_id, dt, over_number, sum(total_runs) AS c, sum(is_wicket) AS w,
+         count(*) AS d FROM deliveries WHERE {_SCOPE} GROUP BY ALL),
+bowl AS (SELECT player_id, match_id, dt, sum(c) AS total_run_sum, sum(d) AS deliveries, sum(w) AS wicket_sum,
+           sum(CASE WHEN c = 0 THEN 1 ELSE 0 END) AS maiden_count FROM ov GROUP BY ALL),
+fld AS (SELECT wicket_fielder_id AS player_id, match_id, dt,
+          sum(CASE WHEN wicket_player_id = batter_id THEN 1 ELSE 0 END) AS fielding_wicket_sum
+        FROM deliveries WHERE {_SCOPE} AND wicket_fielder_id IS NOT NULL GROUP BY ALL),
+pts AS ({PLAYER_MATCH_POINTS_SQL}),
+mv AS (SELECT match_id, dt, max(venue_name) AS venue_name, max(CASE WHEN gender = 'male' THEN 1 ELSE 0 END) AS is_male
+       FROM deliveries WHERE {_SCOPE} GROUP BY ALL),
+h AS (SELECT pts.player_id, pts.dt, mv.venue_name, mv.is_male,
+        {", ".join(f"coalesce({m}, 0) AS {m}" for m in measures)}, coalesce(fielding_wicket_sum, 0) AS fielding_wicket_sum
+      FROM pts JOIN mv USING (match_id, dt) LEFT JOIN bat USING (player_id, match_id, dt)
+      LEFT JOIN bowl USING (player_id, match_id, dt) LEFT JOIN fld USING (player_id, match_id, dt)),
+rs AS ({RESOLVE_SQUAD_SQL}),
+q AS (SELECT rs.request_id, rs.identifier AS player_id, r.venue_name, r.as_of,
+        CASE WHEN r.gender = 'male' THEN 1 ELSE 0 END AS is_male
+      FROM rs JOIN squad_requests r USING (request_id)),
+s AS (
+  SELECT q.request_id, q.player_id, q.venue_name, q.as_of, q.is_male, {", ".join(sums)}
+  FROM q JOIN h ON h.player_id = q.player_id AND h.is_male = q.is_male AND h.dt < q.as_of
+  GROUP BY q.request_id, q.player_id, q.venue_name, q.as_of, q.is_male),
+t AS (SELECT *, {", ".join(f"{e} AS {n}" for e, n in zip(ratios, names))} FROM s)
+SELECT request_id, player_id, venue_name, as_of, is_male, {", ".join(sum_names)}, {", ".join(ratio_names)} FROM t
+"""
+
+
+FEATURE_SNAPSHOT_SQL = _snapshot_sql()

@@ -70,6 +70,29 @@ def conform_deliveries(df: DataFrame) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in DELIVERIES_SCHEMA.fields])
 
 
+TABLES = ["deliveries", "match_files", "people", "city_country", "venue_country", "squad_requests",
+          "lookback_requests", "forecasts"]
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Exposes the stored tables as temporary views for ad-hoc SQL; returns the names registered."""
+    done = []
+    for name in names or TABLES:
+        if path_exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+            done.append(name)
+    return done
+
+
+PEOPLE_COLUMNS = ["identifier", "name", "unique_name", "key_archive", "key_scorer"]
+
+
+def read_people_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a people registry exported as CSV with a header; every column stays text."""
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in PEOPLE_COLUMNS])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

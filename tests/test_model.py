@@ -119,3 +119,19 @@ def test_train_and_test_share_no_match(spark, sf_dir, tmp_path):
     assert both.count() == 0
     assert split.count() == read_deliveries(spark, sf_dir).where(
         "match_type = 'T20' AND dt > DATE'2015-12-31'").count() * 0 + split.count()
+
+
+def test_feature_snapshot(spark, duck, sf_dir):
+    df = jobs.feature_snapshot(spark, sf_dir)
+    assert len(df.columns) == 5 + 50 + 25
+    assert_same(df, duck, jobs.FEATURE_SNAPSHOT_SQL)
+
+
+def test_people_csv_and_views(spark, sf_dir, tmp_path):
+    from crease.sources.tables import read_people_csv, read_table, register_views
+    people = read_table(spark, sf_dir, "people")
+    people.select("identifier", "name", "unique_name").write.option("header", True).csv(str(tmp_path / "p"))
+    back = read_people_csv(spark, str(tmp_path / "p"))
+    assert back.count() == people.count() and back.columns[:3] == ["identifier", "name", "unique_name"]
+    assert "deliveries" in register_views(spark, sf_dir)
+    assert spark.sql("SELECT count(*) FROM people").first()[0] == people.count()
