@@ -353,3 +353,15 @@ SELECT request_id, player_id, venue_name, as_of, is_male, {", ".join(sum_names)}
 
 
 FEATURE_SNAPSHOT_SQL = _snapshot_sql()
+
+SQUAD_FEATURES_SQL = f"""
+WITH rs AS ({RESOLVE_SQUAD_SQL}), snap AS ({FEATURE_SNAPSHOT_SQL}),
+typed AS (SELECT DISTINCT request_id, lower(trim(x)) AS surname FROM squad_requests, unnest(surnames) t(x)),
+keys AS (SELECT DISTINCT lower(string_split(unique_name, ' ')[-1]) AS surname FROM people)
+SELECT r.request_id,
+  (SELECT count(*) FROM rs WHERE rs.request_id = r.request_id) AS n_people,
+  (SELECT count(*) FROM snap WHERE snap.request_id = r.request_id) AS n_with_history,
+  (SELECT count(*) FROM typed WHERE typed.request_id = r.request_id
+     AND typed.surname NOT IN (SELECT surname FROM keys)) AS n_unknown_surnames
+FROM squad_requests r
+"""

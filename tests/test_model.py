@@ -135,3 +135,43 @@ def test_people_csv_and_views(spark, sf_dir, tmp_path):
     assert back.count() == people.count() and back.columns[:3] == ["identifier", "name", "unique_name"]
     assert "deliveries" in register_views(spark, sf_dir)
     assert spark.sql("SELECT count(*) FROM people").first()[0] == people.count()
+
+
+def test_squad_features(spark, duck, sf_dir):
+    assert_same(jobs.squad_features(spark, sf_dir), duck, jobs.SQUAD_FEATURES_SQL)
+
+
+def test_squad_prediction_is_consistent(spark, sf_dir, tmp_path):
+    ranked = jobs.squad_prediction(spark, sf_dir, out_dir=str(tmp_path)).collect()
+    snap = {(r.request_id, r.player_id) for r in jobs.feature_snapshot(spark, sf_dir).collect()}
+    assert {(r.request_id, r.player_id) for r in ranked} == snap
+    by_request = {}
+    for r in ranked:
+        by_request.setdefault(r.request_id, []).append(r)
+    for rows in by_request.values():
+        for r in rows:
+            assert r.predicted_rank == 1 + sum(1 for o in rows if o.prediction > r.prediction)
+
+
+def test_batch_predict_laws(spark, sf_dir, tmp_path):
+    first = jobs.batch_predict(spark, sf_dir, out_dir=str(tmp_path / "a"))
+    assert first.count() == first.select("player_id", "match_id", "dt").distinct().count()
+    assert {r.split for r in first.select("split").distinct().collect()} == {"train", "test"}
+    model = mdl.GBTRegressionModel.load(str(tmp_path / "a" / "points_model"))
+    table = spark.read.parquet(str(tmp_path / "a" / "player_feature_table"))
+    doubled = table.unionByName(table)
+    scored = mdl.score_with_trees(model, doubled, jobs.MODEL_INPUTS)
+    per_key = scored.groupBy("player_id", "match_id", "dt").agg(F.count_distinct("prediction").alias("n"))
+    assert per_key.where("n > 1").count() == 0
+    again = mdl.score_with_trees(model, table, jobs.MODEL_INPUTS).select("player_id", "match_id", "dt", "prediction")
+    assert again.exceptAll(first.select("player_id", "match_id", "dt", "prediction")).count() == 0
+
+
+def test_model_package_reload(spark, sf_dir, tmp_path):
+    out = str(tmp_path)
+    train, test = jobs._splits(spark, sf_dir, out)
+    fitted = mdl.fit_pipeline(train, jobs.PIPELINE_INPUTS)
+    loaded = mdl.save_and_reload_pipeline(fitted, out + "/pipe")
+    a = fitted.transform(test).select("player_id", "match_id", "dt", "prediction")
+    b = loaded.transform(test).select("player_id", "match_id", "dt", "prediction")
+    assert a.exceptAll(b).count() == 0 and len(jobs.PIPELINE_INPUTS) == 72
