@@ -12,7 +12,7 @@ from crease.operators import model as mdl
 from crease.operators import people as ppl
 from crease.operators import ranking
 from crease.plans.stages import feature_roles
-from crease.session import output_path
+from crease.session import materialize, output_path
 from crease.sources.tables import read_back, read_table, write_by_date, write_table
 
 MODEL_INPUTS = ft.MODEL_INPUTS
@@ -34,7 +34,8 @@ def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits the feature table by match; writes the training and test tables."""
-    table = mdl.split_by_match(player_feature_table(spark, data_dir, out_dir))
+    features = ft.player_feature_table(None, feature_roles(spark, data_dir))
+    table = materialize(mdl.split_by_match(features), "split_features")
     write_table(table.where(F.col("split") == "train").drop("split"), output_path(spark, "train_rows", out_dir))
     write_table(table.where(F.col("split") == "test").drop("split"), output_path(spark, "test_rows", out_dir))
     return table.select(*ID_COLUMNS, "split")
