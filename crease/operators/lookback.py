@@ -123,3 +123,28 @@ def match_opponents(balls: DataFrame) -> DataFrame:
     batters = balls.select("match_id", "dt", F.col("bowler_team").alias("team"), F.lit("batter").alias("role"),
                            F.col("batter_id").alias("opponent_id"))
     return bowlers.unionByName(batters).distinct()
+
+
+MATCH_REQUEST = ["player_id", "match_id", "dt"]
+
+
+def batting_scorecard(requests: DataFrame, batter_rows: DataFrame) -> DataFrame:
+    """One batter's line in one match per requested (player, match, day); absent players give no row."""
+    return (batter_rows.join(requests.select(*MATCH_REQUEST).distinct(), MATCH_REQUEST, "left_semi")
+            .select(*MATCH_REQUEST, F.col("batter_run_sum").alias("runs"), F.col("balls_faced").alias("balls"),
+                    "dismissals", F.col("boundary_count").alias("boundaries_count"),
+                    F.col("six_count").alias("sixes_count")))
+
+
+def bowling_scorecard(requests: DataFrame, bowler_rows: DataFrame) -> DataFrame:
+    """One bowler's line in one match per requested (player, match, day); absent players give no row."""
+    return (bowler_rows.join(requests.select(*MATCH_REQUEST).distinct(), MATCH_REQUEST, "left_semi")
+            .select(*MATCH_REQUEST, F.col("total_run_sum").alias("runs"), F.col("deliveries").alias("balls"),
+                    F.col("wicket_sum").alias("wickets"), F.col("maiden_count").alias("maidens")))
+
+
+def fielding_scorecard(requests: DataFrame, fielder_rows: DataFrame) -> DataFrame:
+    """Fielding dismissals per requested (player, match, day); NULL when the player took none."""
+    sums = (fielder_rows.groupBy(*MATCH_REQUEST)
+            .agg(F.sum("fielding_wicket_sum").alias("fielding_dismissals")))
+    return requests.select(*MATCH_REQUEST).distinct().join(sums, MATCH_REQUEST, "left")
