@@ -78,10 +78,7 @@ MEASURE_STEMS = {**stages.BATTING_MEASURES, **stages.BOWLING_MEASURES}
 
 def match_rows(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (player, match, day): ground and gender of the match, all role measures and points."""
-    roles = stages.role_rows(balls) if roles is None else roles
-    venues = roles.groupBy("match_id", "dt").agg(F.max("venue_name").alias("venue_name"),
-                                                 F.max("is_male").alias("is_male"))
-    rows = player_match_measures(balls, roles).join(venues, ["match_id", "dt"])
+    rows = player_match_measures(balls, roles)
     return rows.withColumn("fantasy_points", fantasy_points_of_row())
 
 

@@ -1,9 +1,8 @@
 """Player-match measures across the three roles, and fantasy points.
 
-The roles are stacked with ``unionByName`` and merged by one aggregation on
-(player, match, day), which gives the result of two full outer joins with a
-single shuffle. Each role contributes its own columns, so ``max`` simply picks
-the one non-NULL value.
+Every role's measures come from one aggregate of the balls, merged by one more
+aggregation on (player, match, day); this gives the result of two full outer
+joins between the role tables without any join.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.scoring import fantasy_points_of_row
-from crease.operators.stages import batter_match, bowler_match, fielder_match, role_rows
+from crease.operators.stages import role_rows
 
 BATTING = ["batter_run_sum", "balls_faced", "dismissals", "boundary_count", "six_count"]
 BOWLING = ["total_run_sum", "deliveries", "wicket_sum", "maiden_count"]
@@ -22,13 +21,29 @@ KEY = ["player_id", "match_id", "dt"]
 
 
 def player_match_measures(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """One row per (player, match, day) that batted, bowled or was named as a fielder."""
+    """One row per (player, match, day) that batted, bowled or was named as a fielder.
+
+    The role aggregate already holds every role's columns, so one further
+    aggregation merges them; a role the player did not have gives NULL
+    measures. The match's ground and gender come along.
+    """
     roles = role_rows(balls) if roles is None else roles
-    bat = batter_match(balls, roles).select(*KEY, *BATTING)
-    bowl = bowler_match(balls, roles).select(*KEY, *BOWLING)
-    field = fielder_match(balls, roles).select(*KEY, *FIELDING)
-    stacked = bat.unionByName(bowl, allowMissingColumns=True).unionByName(field, allowMissingColumns=True)
-    return stacked.groupBy(*KEY).agg(*[F.max(m).alias(m) for m in MEASURES])
+    sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
+            "bowl_wickets", "bowl_maidens", "field_records", "fielding"]
+    g = roles.groupBy(*KEY).agg(F.max("venue_name").alias("venue_name"), F.max("is_male").alias("is_male"),
+                                *[F.sum(c).alias(c) for c in sums])
+    bat, bowl, field = F.col("bat_balls") > 0, F.col("bowl_balls") > 0, F.col("field_records") > 0
+
+    def only(cond, col: str, name: str):
+        return F.when(cond, F.col(col)).cast("bigint").alias(name)
+
+    return g.select(*KEY, "venue_name", "is_male",
+                    only(bat, "bat_runs", "batter_run_sum"), only(bat, "bat_balls", "balls_faced"),
+                    only(bat, "bat_out", "dismissals"), only(bat, "bat_four", "boundary_count"),
+                    only(bat, "bat_six", "six_count"),
+                    only(bowl, "bowl_runs", "total_run_sum"), only(bowl, "bowl_balls", "deliveries"),
+                    only(bowl, "bowl_wickets", "wicket_sum"), only(bowl, "bowl_maidens", "maiden_count"),
+                    only(field, "fielding", "fielding_wicket_sum"))
 
 
 def fantasy_points(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:

@@ -16,9 +16,13 @@ def feature_balls(spark: SparkSession, data_dir: str) -> DataFrame:
     return t20_scope(read_deliveries(spark, data_dir))
 
 
-def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every role's per-match measures of the feature balls, computed from one scan and written once."""
-    return materialize(stages.role_rows(feature_balls(spark, data_dir)), "roles")
+def feature_roles(spark: SparkSession, data_dir: str, roles: tuple[str, ...] = stages.ROLES) -> DataFrame:
+    """Per-match role measures of the feature balls, computed from one scan and written once.
+
+    For jobs whose plan reads the role aggregate in several branches (windows
+    joined back to their input); a single-branch job reads it unwritten.
+    """
+    return materialize(stages.role_rows(feature_balls(spark, data_dir), roles), "roles")
 
 
 def _write_stage(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
@@ -29,33 +33,33 @@ def _write_stage(spark: SparkSession, df: DataFrame, name: str, out_dir: str | N
 
 def batter_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the batting stage, partitioned by date."""
-    roles = feature_roles(spark, data_dir)
+    roles = feature_roles(spark, data_dir, ("bat",))
     return _write_stage(spark, stages.batter_match_stage(None, roles), "batter_match_stage",
                         out_dir)
 
 
 def bowler_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the bowling stage, partitioned by date."""
-    roles = feature_roles(spark, data_dir)
+    roles = feature_roles(spark, data_dir, ("bowl",))
     return _write_stage(spark, stages.bowler_match_stage(None, roles), "bowler_match_stage",
                         out_dir)
 
 
 def fielder_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the fielding stage, partitioned by date."""
-    roles = feature_roles(spark, data_dir)
+    roles = feature_roles(spark, data_dir, ("field",))
     return _write_stage(spark, stages.fielder_match_stage(None, roles), "fielder_match_stage",
                         out_dir)
 
 
 def fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fantasy points of every player in every T20 match."""
-    return points.fantasy_points(None, feature_roles(spark, data_dir))
+    return points.fantasy_points(feature_balls(spark, data_dir))
 
 
 def match_top11(spark: SparkSession, data_dir: str, k: int = 11) -> DataFrame:
     """The top fantasy scorers of each T20 match, ties included."""
-    return points.match_top(points.fantasy_points(None, feature_roles(spark, data_dir)), k)
+    return points.match_top(points.fantasy_points(feature_balls(spark, data_dir)), k)
 
 
 def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
