@@ -51,13 +51,15 @@ def build_known_ids(spark: SparkSession, stored_paths: list[str], index_path: st
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, index_path: str,
-                  quarantine: str) -> None:
+                  work: str) -> None:
     """Validates one micro-batch and writes its unseen matches under its own batch folder."""
     parsed = mf.parse_files(batch)
-    (parsed.where(F.col("status") == "invalid")
-     .select("file_path", "match_id", "status", "reason", "landed_at")
-     .write.mode("overwrite").parquet(f"{quarantine}/{BATCH_COLUMN}={batch_id}"))
-    rows = mf.flatten_deliveries(mf.first_valid(parsed))
+    report_path = f"{work}/validation/{BATCH_COLUMN}={batch_id}"
+    parsed.select("file_path", "match_id", "status", "reason", "landed_at").write.mode("overwrite").parquet(report_path)
+    report = spark.read.parquet(report_path)
+    (report.where(F.col("status") == "invalid")
+     .write.mode("overwrite").parquet(f"{work}/quarantine/{BATCH_COLUMN}={batch_id}"))
+    rows = mf.flatten_deliveries(mf.first_valid(parsed, report))
     seen = spark.read.parquet(index_path).select("match_id")
     if path_exists(spark, target):
         earlier = (spark.read.parquet(target).where(F.col(BATCH_COLUMN) < batch_id)
@@ -77,11 +79,10 @@ def run_landing_stream(spark: SparkSession, stream: DataFrame, stored_paths: lis
     """
     index_path = f"{work}/known_match_ids"
     build_known_ids(spark, stored_paths, index_path)
-    quarantine = f"{work}/quarantine"
     handled = {"n": 0}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, target, index_path, quarantine)
+        process_batch(spark, batch, batch_id, target, index_path, work)
         handled["n"] += 1
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
