@@ -28,7 +28,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.approx_distinct_players(read_deliveries(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Independent SQL (DuckDB dialect) stating what each job returns; the tests compare the jobs with it.
 DUPLICATE_MATCHES_SQL = """
 WITH r AS (SELECT *, count(*) AS n FROM deliveries GROUP BY ALL)
 SELECT match_id, list_sort(list(DISTINCT dt)) AS dates, sum(n)::BIGINT AS n_rows, count(*)::BIGINT AS n_distinct_rows

@@ -123,8 +123,8 @@ def all_players_impact(spark: SparkSession, data_dir: str, match_type: str = DEF
     return im.all_players_impact(_balls(spark, data_dir, match_type), k)
 
 
-# Reference SQL (DuckDB dialect), default parameters: format 'test', home 'India', the batter with
-# the most balls in the format.
+# Independent SQL (DuckDB dialect) stating what each job returns with its default parameters (format
+# 'test', home 'India', the batter with the most balls in the format); the tests compare the jobs with it.
 _KEYS = ["season", "country", "year", "opponent"]
 _KEY_TYPES = {"season": "VARCHAR", "country": "VARCHAR", "year": "INTEGER", "opponent": "VARCHAR"}
 

@@ -119,7 +119,8 @@ def innings_progression(spark: SparkSession, data_dir: str, event: str = DEFAULT
     return lb.innings_progression(_event_balls(spark, data_dir, event))
 
 
-# Reference SQL (DuckDB dialect) with the default parameters.
+# Independent SQL (DuckDB dialect) stating what each job returns with its default parameters;
+# the tests compare the jobs with it.
 _PP = "event_name = 'Coastal Premier League' AND over_number <= 6"
 _FI = "dt > DATE '2010-12-31' AND innings_number = 3 AND lower(match_type) = 'test'"
 

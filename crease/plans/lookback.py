@@ -48,7 +48,8 @@ def match_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
     return lk.match_opponents(feature_balls(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect): a plain range join per request.
+# Independent SQL (DuckDB dialect) stating what each job returns, as a plain range join per request;
+# the tests compare the jobs with it.
 _SCOPE = "match_type = 'T20' AND dt > DATE '2015-12-31'"
 _IN_RANGE = ("h.player_id = q.player_id AND h.dt > q.dt - q.lookback_days AND h.dt < q.dt "
              "AND (q.venue_name IS NULL OR h.venue_name = q.venue_name)")

@@ -67,9 +67,9 @@ def batter_vs_bowler(spark: SparkSession, data_dir: str) -> DataFrame:
     return matchups.batter_vs_bowler(feature_balls(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) for the queries above, over tables registered
-# as views under their own names. Windows here run over the match rows
-# directly, an independent formulation of the daily-grain plan.
+# Independent SQL (DuckDB dialect) stating what each job above returns, over tables registered as views
+# under their own names; the tests compare the jobs with it. Windows here run over the match rows
+# directly, a different formulation from the daily-grain plan.
 _SCOPE = "match_type = 'T20' AND dt > DATE '2015-12-31'"
 
 _BATTER_BASE = f"""

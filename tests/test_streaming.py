@@ -9,7 +9,7 @@ import duckdb
 from crease.plans import streaming as jobs
 from crease.sources.tables import table_path
 from crease.streaming import landing
-from tests import ingest_reference as ref
+from tests import plain_ingest as ref
 
 
 def _expected(sf_dir):
