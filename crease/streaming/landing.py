@@ -8,7 +8,10 @@ restart resumes after the last one.
 
 A match is appended when its id is neither in the stored deliveries (any date)
 nor in an earlier batch. The stored ids are indexed once per start in a small
-table of distinct match ids, so a micro-batch never rescans the fact table.
+table of distinct match ids, and each batch adds the ids it appended under its
+own batch number, so a micro-batch never rescans delivery rows. A replayed
+batch overwrites its own index entry too, and only earlier batches' entries
+are consulted.
 """
 
 from __future__ import annotations
@@ -42,12 +45,16 @@ def landing_file_stream(spark: SparkSession, folder: str, files_per_trigger: int
 
 
 def build_known_ids(spark: SparkSession, stored_paths: list[str], index_path: str) -> None:
-    """Writes the distinct match ids of the stored deliveries (only that column is read)."""
+    """Writes the distinct match ids of the stored deliveries (only that column is read).
+
+    Each micro-batch later adds its own appended ids next to them, under its
+    batch number, so the check never rereads appended delivery rows.
+    """
     frames = [spark.read.parquet(p).select("match_id") for p in stored_paths if path_exists(spark, p)]
     ids = frames[0] if frames else spark.createDataFrame([], "match_id string")
     for f in frames[1:]:
         ids = ids.unionByName(f)
-    write_table(ids.distinct(), index_path)
+    write_table(ids.distinct(), f"{index_path}/stored")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, index_path: str,
@@ -60,14 +67,18 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
     (report.where(F.col("status") == "invalid")
      .write.mode("overwrite").parquet(f"{work}/quarantine/{BATCH_COLUMN}={batch_id}"))
     rows = mf.flatten_deliveries(mf.first_valid(parsed, report))
-    seen = spark.read.parquet(index_path).select("match_id")
-    if path_exists(spark, target):
-        earlier = (spark.read.parquet(target).where(F.col(BATCH_COLUMN) < batch_id)
-                   .select("match_id"))
+    seen = spark.read.parquet(f"{index_path}/stored").select("match_id")
+    appended_index = f"{index_path}/appended"
+    if path_exists(spark, appended_index):
+        earlier = (spark.read.schema(f"match_id string, {BATCH_COLUMN} bigint").parquet(appended_index)
+                   .where(F.col(BATCH_COLUMN) < batch_id).select("match_id"))
         seen = seen.unionByName(earlier)
     fresh = rows.join(seen.distinct(), "match_id", "left_anti").select(*DELIVERY_COLUMNS)
-    (fresh.repartition("dt").write.mode("overwrite").partitionBy("dt")
-     .parquet(f"{target}/{BATCH_COLUMN}={batch_id}"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = f"{target}/{BATCH_COLUMN}={batch_id}"
+    fresh.repartition(n, "dt").write.mode("overwrite").partitionBy("dt").parquet(out)
+    (spark.read.schema("match_id string").parquet(out).distinct()
+     .write.mode("overwrite").parquet(f"{appended_index}/{BATCH_COLUMN}={batch_id}"))
 
 
 def run_landing_stream(spark: SparkSession, stream: DataFrame, stored_paths: list[str], target: str,

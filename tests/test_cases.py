@@ -61,6 +61,7 @@ def test_hand_made_match_points(spark):
 
 
 def _balls(spark, rows):
+    """Made-up ball rows with just the columns the operators under test read."""
     cols = ("match_id string, dt date, venue_name string, gender string, innings_number int, over_number bigint, "
             "ball bigint, batter_id string, batter_name string, bowler_id string, bowler_name string, "
             "batter_runs bigint, total_runs bigint, is_wicket bigint, wicket_player_id string, "
