@@ -164,12 +164,24 @@ def run_race_matrix(race: DataFrame, days: list) -> DataFrame:
 
 
 def innings_progression(event_balls: DataFrame) -> DataFrame:
-    """Ball-by-ball running runs, ball count and strike rate within each batter's innings."""
-    w = (Window.partitionBy("batter_id", "match_id", "dt", "innings_number")
-         .orderBy("over_number", "ball"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.row_number().over(w)
-    return event_balls.select(
-        "batter_id", "match_id", "dt", "innings_number", n.cast("int").alias("n"), "over_number", "ball",
-        F.sum("batter_runs").over(running).alias("runs_so_far"),
-        (100 * F.sum("batter_runs").over(running) / n).alias("strike_rate"))
+    """Ball-by-ball running runs, ball count and strike rate within each batter's innings.
+
+    Rows sharing a ball position are stored copies, so the balls are first
+    counted per position; the window then runs over distinct positions only
+    (bounded by the length of an innings, however many copies were stored),
+    and each position is expanded back to its copies with their running
+    numbers.
+    """
+    group = ["batter_id", "match_id", "dt", "innings_number"]
+    per_ball = (event_balls.groupBy(*group, "over_number", "ball")
+                .agg(F.count(F.lit(1)).alias("_m"), F.max("batter_runs").alias("_r")))
+    before = (Window.partitionBy(*group).orderBy("over_number", "ball")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    prior = per_ball.select(
+        "*", F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_n0"),
+        F.coalesce(F.sum(F.col("_m") * F.col("_r")).over(before), F.lit(0)).alias("_runs0"))
+    copies = prior.select("*", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias("_j"))
+    n = F.col("_n0") + F.col("_j")
+    runs = F.col("_runs0") + F.col("_j") * F.col("_r")
+    return copies.select(*group, n.cast("int").alias("n"), "over_number", "ball",
+                         runs.cast("bigint").alias("runs_so_far"), (100 * runs / n).alias("strike_rate"))

@@ -133,3 +133,11 @@ def test_top_k_keeps_ties(spark, k):
                                 "player_id string, match_id string, dt date, fantasy_points bigint")
     got = points.match_top(pts, k).count()
     assert got == (2 if k == 1 else 3)
+
+
+def test_progression_with_stored_copies(spark):
+    d = dt.date(2020, 1, 1)
+    rows = [("m", d, "V", "male", 0, 0, b, "x", "X", "b", "B", r, r, 0, None, None, None)
+            for b, r, copies in [(0, 4, 3), (1, 0, 1), (2, 6, 2)] for _ in range(copies)]
+    got = sorted((r.n, r.ball, r.runs_so_far) for r in lb.innings_progression(_balls(spark, rows)).collect())
+    assert got == [(1, 0, 4), (2, 0, 8), (3, 0, 12), (4, 1, 12), (5, 2, 18), (6, 2, 24)]
