@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import impact as im
-from crease.session import output_path
+from crease.session import job_folder, output_path
 from crease.sources.tables import read_back, read_deliveries, read_table, write_table
 
 DEFAULT_FORMAT = "test"
@@ -102,6 +102,7 @@ def impact_study(spark: SparkSession, data_dir: str, player_id: str | None = Non
                  match_type: str = DEFAULT_FORMAT, home_country: str = DEFAULT_HOME, k: float = 7.5,
                  out_dir: str | None = None) -> DataFrame:
     """The whole study for one batter: writes the six grain tables, four segments and the summary."""
+    out_dir = job_folder(spark, "impact_study", out_dir)
     pid = _player(spark, data_dir, player_id, match_type)
     balls = _balls(spark, data_dir, match_type)
     grains_path = output_path(spark, "impact_grains", out_dir)

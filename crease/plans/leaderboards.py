@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import leaderboards as lb
-from crease.session import output_path
+from crease.session import job_folder, output_path
 from crease.sources.tables import export_csv, read_back, read_deliveries, write_table
 
 DEFAULT_EVENT = "Coastal Premier League"
@@ -32,6 +32,7 @@ def powerplay_leaders(spark: SparkSession, data_dir: str, event: str = DEFAULT_E
 def powerplay_study(spark: SparkSession, data_dir: str, event: str = DEFAULT_EVENT, last_over: int = 6,
                     min_innings: int = 5, out_dir: str | None = None) -> DataFrame:
     """The opening-overs study: writes the per-batter table, returns the leaderboards."""
+    out_dir = job_folder(spark, "powerplay_study", out_dir)
     path = output_path(spark, "powerplay_batting", out_dir)
     write_table(_powerplay(spark, data_dir, event, last_over, min_innings), path)
     return lb.leaderboards(read_back(spark, path), lb.POWERPLAY_METRICS)
@@ -72,6 +73,7 @@ def compare_players(spark: SparkSession, data_dir: str, min_innings: int = 20,
 def fourth_innings_study(spark: SparkSession, data_dir: str, min_innings: int = 20,
                          ids: list[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """The fourth-innings study: writes the per-batter, frequency and card tables, returns the leaderboards."""
+    out_dir = job_folder(spark, "fourth_innings_study", out_dir)
     stats_path = output_path(spark, "fourth_innings_batting", out_dir)
     write_table(_fourth(spark, data_dir, min_innings), stats_path)
     stats = read_back(spark, stats_path)
@@ -101,6 +103,7 @@ def cumulative_runs(spark: SparkSession, data_dir: str, event: str = DEFAULT_EVE
 def run_race(spark: SparkSession, data_dir: str, event: str = DEFAULT_EVENT, min_runs: int = 100,
              out_dir: str | None = None) -> DataFrame:
     """The run race over every match day; also exports the batter-by-day matrix as CSV."""
+    out_dir = job_folder(spark, "run_race", out_dir)
     balls = _event_balls(spark, data_dir, event)
     cum_path = output_path(spark, "cumulative_runs", out_dir)
     write_table(lb.cumulative_runs(balls, lb.qualified_batters(balls, min_runs)), cum_path)

@@ -12,7 +12,7 @@ from crease.operators import model as mdl
 from crease.operators import people as ppl
 from crease.operators import ranking
 from crease.plans.stages import feature_roles
-from crease.session import materialize, output_path
+from crease.session import job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_table, write_by_date, write_table
 
 MODEL_INPUTS = ft.MODEL_INPUTS
@@ -22,6 +22,7 @@ ID_COLUMNS = ["player_id", "match_id", "dt"]
 
 def player_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the per (player, match, day) feature table with the points label."""
+    out_dir = job_folder(spark, "player_feature_table", out_dir)
     path = output_path(spark, "player_feature_table", out_dir)
     write_by_date(ft.player_feature_table(None, feature_roles(spark, data_dir)), path)
     return read_back(spark, path)
@@ -34,6 +35,7 @@ def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits the feature table by match; writes the training and test tables."""
+    out_dir = job_folder(spark, "train_test_split", out_dir)
     features = ft.player_feature_table(None, feature_roles(spark, data_dir))
     table = materialize(mdl.split_by_match(features), "split_features")
     write_table(table.where(F.col("split") == "train").drop("split"), output_path(spark, "train_rows", out_dir))
@@ -55,12 +57,14 @@ def _trained(spark: SparkSession, data_dir: str, out_dir: str | None):
 
 def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fits the boosted trees on the training split, saves and reloads them, scores the test split."""
+    out_dir = job_folder(spark, "train_model", out_dir)
     model, _, test = _trained(spark, data_dir, out_dir)
     return mdl.score_with_trees(model, test, MODEL_INPUTS).select(*ID_COLUMNS, "fantasy_points", "prediction")
 
 
 def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scores the training and test tables with the saved model; writes predictions by date."""
+    out_dir = job_folder(spark, "batch_predict", out_dir)
     model, train, test = _trained(spark, data_dir, out_dir)
     rows = (train.withColumn("split", F.lit("train"))
             .unionByName(test.withColumn("split", F.lit("test"))))
@@ -73,6 +77,7 @@ def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def model_package(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fits assembly and trees (fielding input added) as one pipeline, saves, reloads and scores."""
+    out_dir = job_folder(spark, "model_package", out_dir)
     train, test = _splits(spark, data_dir, out_dir)
     fitted = mdl.fit_pipeline(train, PIPELINE_INPUTS)
     loaded = mdl.save_and_reload_pipeline(fitted, output_path(spark, "points_pipeline", out_dir))
@@ -81,6 +86,7 @@ def model_package(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each model input's share of the trees' total split gain, ranked."""
+    out_dir = job_folder(spark, "feature_importances", out_dir)
     model, _, _ = _trained(spark, data_dir, out_dir)
     # One value per model input: a fixed-size list taken from the fitted model.
     df = spark.createDataFrame(mdl.importances(model, MODEL_INPUTS), "feature string, importance double")
@@ -89,6 +95,7 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def pre_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains and scores the points model on leakage-free pre-match features."""
+    out_dir = job_folder(spark, "pre_match_model", out_dir)
     rows = mdl.split_by_match(ft.pre_match_features(None, feature_roles(spark, data_dir)))
     path = output_path(spark, "pre_match_rows", out_dir)
     write_table(rows, path)
@@ -109,6 +116,7 @@ def _squad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranks each request's named players by predicted points at the venue as of the day."""
+    out_dir = job_folder(spark, "squad_prediction", out_dir)
     model, _, _ = _trained(spark, data_dir, out_dir)
     pairs = _squad_pairs(spark, data_dir)
     snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))

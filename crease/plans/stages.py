@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import matchups, points, stages
 from crease.operators.scope import t20_scope
-from crease.session import materialize, output_path
+from crease.session import job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_deliveries, write_by_date
 
 
@@ -33,6 +33,7 @@ def _write_stage(spark: SparkSession, df: DataFrame, name: str, out_dir: str | N
 
 def batter_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the batting stage, partitioned by date."""
+    out_dir = job_folder(spark, "batter_match_stage", out_dir)
     roles = feature_roles(spark, data_dir, ("bat",))
     return _write_stage(spark, stages.batter_match_stage(None, roles), "batter_match_stage",
                         out_dir)
@@ -40,6 +41,7 @@ def batter_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def bowler_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the bowling stage, partitioned by date."""
+    out_dir = job_folder(spark, "bowler_match_stage", out_dir)
     roles = feature_roles(spark, data_dir, ("bowl",))
     return _write_stage(spark, stages.bowler_match_stage(None, roles), "bowler_match_stage",
                         out_dir)
@@ -47,6 +49,7 @@ def bowler_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def fielder_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the fielding stage, partitioned by date."""
+    out_dir = job_folder(spark, "fielder_match_stage", out_dir)
     roles = feature_roles(spark, data_dir, ("field",))
     return _write_stage(spark, stages.fielder_match_stage(None, roles), "fielder_match_stage",
                         out_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.session import output_path
+from crease.session import job_folder, output_path
 from crease.sources.tables import table_path
 from crease.streaming import landing
 
@@ -12,6 +12,7 @@ from crease.streaming import landing
 def incremental_load_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     """Streams the landing table into a deliveries table; returns every row appended."""
+    out_dir = job_folder(spark, "incremental_load_stream", out_dir)
     target = output_path(spark, "deliveries_stream", out_dir)
     stream = landing.landing_table_stream(spark, data_dir, "match_files.parquet", files_per_trigger)
     landing.run_landing_stream(spark, stream, [table_path(data_dir, "deliveries")], target,

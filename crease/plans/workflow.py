@@ -13,7 +13,7 @@ from crease.operators.scope import t20_scope
 from crease.plans import ingest
 from crease.plans.model import MODEL_INPUTS, evaluate_predictions
 from crease.operators.stages import role_rows
-from crease.session import cut_lineage, materialize, output_path
+from crease.session import cut_lineage, job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_table, table_path, write_by_date, write_table
 
 
@@ -24,6 +24,7 @@ def end_to_end(spark: SparkSession, data_dir: str, mode: str = "incremental", ou
     files and fails if any is invalid; anything else appends unseen matches to
     the stored table.
     """
+    out_dir = job_folder(spark, "end_to_end", out_dir)
     target = output_path(spark, "deliveries", out_dir)
     files = read_table(spark, data_dir, "match_files")
     if mode.lower() == "full":

@@ -77,6 +77,15 @@ def run_folder(spark: SparkSession) -> str:
     return _RUN_FOLDERS[key]
 
 
+def job_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """Where one call of a job writes: ``out_dir`` when given, else a new folder in this run.
+
+    Jobs with progress to resume (loads, streams) resume only when called
+    again with the same ``out_dir``.
+    """
+    return out_dir if out_dir is not None else f"{run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a job writes the table ``name``: under ``out_dir`` when given."""
     if out_dir is not None:
