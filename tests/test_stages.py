@@ -31,3 +31,14 @@ def test_match_top11(spark, duck, sf_dir):
 
 def test_batter_vs_bowler(spark, duck, sf_dir):
     assert_same(stages.batter_vs_bowler(spark, sf_dir), duck, stages.BATTER_VS_BOWLER_SQL)
+
+
+def test_counts_never_shrink_as_the_horizon_grows(spark, sf_dir, tmp_path):
+    from pyspark.sql import functions as F
+    df = stages.batter_match_stage(spark, sf_dir, out_dir=str(tmp_path))
+    bad = F.lit(False)
+    for stem in ["batter_runs", "balls_faced", "dismissals", "boundary_count", "six_count"]:
+        bad = bad | (F.col(f"{stem}_30D") > F.col(f"{stem}_90D")) | (F.col(f"{stem}_90D") > F.col(f"{stem}_300D")) \
+            | (F.col(f"{stem}_300D") > F.col(f"{stem}_1000D")) | (F.col(f"{stem}_1000D_venue") > F.col(f"{stem}_1000D"))
+    assert df.where(bad).count() == 0
+    assert df.where(F.col("batter_runs_30D") < F.col("batter_run_sum")).count() == 0
