@@ -199,7 +199,7 @@ def factor_consistency(impact: DataFrame, home_country: str, threshold: float =
     stats = (long.groupBy("x.factor", "scope")
              .agg(F.count_if(F.col("x.value") > threshold).alias("n_above"),
                   F.count(F.lit(1)).alias("n_groups"),
-                  F.median("x.value").alias("median")))
+                  F.round(F.median("x.value"), 9).alias("median")))
     spark = impact.sparkSession
     frame = spark.createDataFrame([(f, s) for f in FACTORS for s in ("all", "home", "away")],
                                   "factor string, scope string")

@@ -232,7 +232,7 @@ FACTOR_CONSISTENCY_SQL = IMPACT_STUDY_SQL_SQL.replace("\nSELECT p.grain", ", i A
 , fr AS (SELECT * FROM (VALUES ('runs_factor'), ('deliveries_factor'), ('strike_rate_factor')) f(factor),
                        (VALUES ('all'), ('home'), ('away')) s(scope))
 SELECT fr.factor, fr.scope, coalesce(count_if(l.v > 0.9), 0)::BIGINT AS n_above, count(l.scope)::BIGINT AS n_groups,
-  median(l.v) AS median
+  round(median(l.v), 9) AS median
 FROM fr LEFT JOIN l ON fr.factor = l.factor AND fr.scope = l.scope GROUP BY fr.factor, fr.scope
 """
 
