@@ -33,24 +33,26 @@ def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.pre_match_features(None, feature_roles(spark, data_dir))
 
 
-def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     roles: DataFrame | None = None) -> DataFrame:
     """Splits the feature table by match; writes the training and test tables."""
     out_dir = job_folder(spark, "train_test_split", out_dir)
-    features = ft.player_feature_table(None, feature_roles(spark, data_dir))
+    roles = feature_roles(spark, data_dir) if roles is None else roles
+    features = ft.player_feature_table(None, roles)
     table = materialize(mdl.split_by_match(features), "split_features")
     write_table(table.where(F.col("split") == "train").drop("split"), output_path(spark, "train_rows", out_dir))
     write_table(table.where(F.col("split") == "test").drop("split"), output_path(spark, "test_rows", out_dir))
     return table.select(*ID_COLUMNS, "split")
 
 
-def _splits(spark: SparkSession, data_dir: str, out_dir: str | None):
-    train_test_split(spark, data_dir, out_dir)
+def _splits(spark: SparkSession, data_dir: str, out_dir: str | None, roles: DataFrame | None = None):
+    train_test_split(spark, data_dir, out_dir, roles)
     return (read_back(spark, output_path(spark, "train_rows", out_dir)),
             read_back(spark, output_path(spark, "test_rows", out_dir)))
 
 
-def _trained(spark: SparkSession, data_dir: str, out_dir: str | None):
-    train, test = _splits(spark, data_dir, out_dir)
+def _trained(spark: SparkSession, data_dir: str, out_dir: str | None, roles: DataFrame | None = None):
+    train, test = _splits(spark, data_dir, out_dir, roles)
     fitted = mdl.fit_trees(train, MODEL_INPUTS)
     return mdl.save_and_reload_trees(fitted, output_path(spark, "points_model", out_dir)), train, test
 
@@ -117,9 +119,10 @@ def _squad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ranks each request's named players by predicted points at the venue as of the day."""
     out_dir = job_folder(spark, "squad_prediction", out_dir)
-    model, _, _ = _trained(spark, data_dir, out_dir)
+    roles = feature_roles(spark, data_dir)
+    model, _, _ = _trained(spark, data_dir, out_dir, roles)
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
+    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, roles))
     scored = mdl.score_with_trees(model, snap, MODEL_INPUTS)
     rank = F.rank().over(Window.partitionBy("request_id").orderBy(F.col("prediction").desc())).cast("int")
     return scored.select("request_id", "player_id", "unique_name", "prediction", rank.alias("predicted_rank"))
