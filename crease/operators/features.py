@@ -2,7 +2,7 @@
 
 One specification (measure stems x horizons, plus ratios) drives the rolling
 stages, the pre-match windows, the snapshot and the model's input list, so
-the three cannot drift apart.
+they cannot drift apart.
 """
 
 from __future__ import annotations
