@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.functions.joins import broadcast_if_small
 from crease.operators import lookback as lk
 from crease.operators import stages
 from crease.plans.stages import feature_balls
@@ -15,32 +16,54 @@ def _requests(spark, data_dir):
     return read_table(spark, data_dir, "lookback_requests")
 
 
+def _history_balls(spark: SparkSession, data_dir: str, requests: DataFrame, player_col: str) -> DataFrame:
+    """Feature balls that some request can see: within the requests' overall date span, of requested players.
+
+    The span (one row computed from the requests) becomes a plain date
+    predicate, so a date-partitioned table is pruned; the players are a
+    size-checked broadcast semi-join. Neither can drop a row that a request's
+    interval would include.
+    """
+    span = requests.agg(F.min(F.expr("date_sub(dt, lookback_days)")).alias("lo"), F.max("dt").alias("hi")).first()
+    balls = feature_balls(spark, data_dir)
+    if span.lo is None:
+        return balls.where(F.lit(False))
+    balls = balls.where((F.col("dt") > F.lit(span.lo)) & (F.col("dt") < F.lit(span.hi)))
+    players = broadcast_if_small(requests.select(F.col("player_id").alias(player_col)).distinct())
+    return balls.join(players, player_col, "left_semi")
+
+
 def batting_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting form of each requested player before the requested day."""
-    return lk.batting_lookback(_requests(spark, data_dir), stages.batter_match(feature_balls(spark, data_dir)))
+    requests = _requests(spark, data_dir)
+    return lk.batting_lookback(requests, stages.batter_match(_history_balls(spark, data_dir, requests, "batter_id")))
 
 
 def bowling_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling form of each requested player before the requested day."""
-    return lk.bowling_lookback(_requests(spark, data_dir), stages.bowler_match(feature_balls(spark, data_dir)))
+    requests = _requests(spark, data_dir)
+    return lk.bowling_lookback(requests, stages.bowler_match(_history_balls(spark, data_dir, requests, "bowler_id")))
 
 
 def fielding_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fielding dismissals of each requested player before the requested day."""
-    roles = stages.role_rows(feature_balls(spark, data_dir), ("field",))
+    requests = _requests(spark, data_dir)
+    roles = stages.role_rows(_history_balls(spark, data_dir, requests, "wicket_fielder_id"), ("field",))
     rows = roles.where(F.col("field_records") > 0).select(
         "player_id", "match_id", "dt", "venue_name", F.col("fielding").alias("fielding_wicket_sum"))
-    return lk.fielding_lookback(_requests(spark, data_dir), rows)
+    return lk.fielding_lookback(requests, rows)
 
 
 def opponent_batting_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting form against the requested bowlers."""
-    return lk.opponent_batting_lookback(_requests(spark, data_dir), feature_balls(spark, data_dir))
+    requests = _requests(spark, data_dir).where(F.col("opponent_ids").isNotNull())
+    return lk.opponent_batting_lookback(requests, _history_balls(spark, data_dir, requests, "batter_id"))
 
 
 def opponent_bowling_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling form against the requested batters."""
-    return lk.opponent_bowling_lookback(_requests(spark, data_dir), feature_balls(spark, data_dir))
+    requests = _requests(spark, data_dir).where(F.col("opponent_ids").isNotNull())
+    return lk.opponent_bowling_lookback(requests, _history_balls(spark, data_dir, requests, "bowler_id"))
 
 
 def match_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
