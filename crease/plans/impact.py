@@ -260,3 +260,41 @@ FROM scoped GROUP BY segment, scope
 """)
 
 IMPACT_STUDY_SQL = IMPACT_SUMMARY_SQL
+
+ALL_PLAYERS_IMPACT_SQL = """
+WITH bal AS (SELECT *, CAST(year(dt) AS INTEGER) AS year FROM deliveries WHERE lower(match_type) = 'test'),
+pinn AS (SELECT DISTINCT batter_id AS pid, match_id, innings_number FROM bal),
+prow AS (SELECT batter_id AS pid, year, sum(batter_runs)::BIGINT AS runs, count(*) AS deliveries,
+           count(DISTINCT match_id) AS matches, count(DISTINCT match_id || '#' || innings_number) AS innings
+         FROM bal GROUP BY 1, 2),
+pout AS (SELECT wicket_player_id AS pid, year, count(*) AS dismissals FROM bal
+         WHERE wicket_player_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT prow.*, pout.dismissals FROM prow LEFT JOIN pout USING (pid, year)),
+trow AS (SELECT pinn.pid, b.year, b.match_id, b.innings_number, b.batter_runs
+         FROM pinn JOIN bal b USING (match_id, innings_number) WHERE b.batter_id <> pinn.pid),
+t0 AS (SELECT pid, year, sum(batter_runs)::BIGINT AS runs, count(*) AS deliveries, count(DISTINCT match_id) AS matches,
+         count(DISTINCT match_id || '#' || innings_number) AS innings FROM trow GROUP BY 1, 2),
+tout AS (SELECT pinn.pid, b.year, count(*) AS dismissals FROM pinn JOIN bal b USING (match_id, innings_number)
+         WHERE b.is_wicket = 1 AND b.wicket_player_id <> pinn.pid GROUP BY 1, 2),
+t AS (SELECT t0.*, tout.dismissals FROM t0 LEFT JOIN tout USING (pid, year)),
+j AS (
+  SELECT p.pid, p.year,
+    p.runs AS runs_player, p.deliveries AS deliveries_player, p.matches AS matches_player, p.innings AS innings_player,
+    p.dismissals AS dismissals_player,
+    p.runs / CASE WHEN coalesce(p.dismissals, 0) = 0 THEN 1 ELSE p.dismissals END AS average_player,
+    100 * p.runs / p.deliveries AS strike_rate_player,
+    t.runs AS runs_team, t.deliveries AS deliveries_team, t.matches AS matches_team, t.innings AS innings_team,
+    t.dismissals AS dismissals_team,
+    t.runs / CASE WHEN coalesce(t.dismissals, 0) = 0 THEN 1 ELSE t.dismissals END AS average_team,
+    100 * t.runs / t.deliveries AS strike_rate_team
+  FROM p LEFT JOIN t USING (pid, year))
+SELECT pid AS player_id, year, runs_player, deliveries_player, matches_player, innings_player, dismissals_player,
+  average_player, strike_rate_player, runs_team, deliveries_team, matches_team, innings_team, dismissals_team,
+  average_team, strike_rate_team,
+  CASE WHEN runs_player + runs_team = 0 THEN NULL ELSE runs_player / ((runs_player + runs_team) / 7.5) END
+    AS runs_factor,
+  CASE WHEN deliveries_player + deliveries_team = 0 THEN NULL
+       ELSE deliveries_player / ((deliveries_player + deliveries_team) / 7.5) END AS deliveries_factor,
+  CASE WHEN strike_rate_team = 0 THEN NULL ELSE strike_rate_player / strike_rate_team END AS strike_rate_factor
+FROM j
+"""

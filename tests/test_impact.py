@@ -10,7 +10,7 @@ from crease.plans import impact as jobs
 from tests.compare import assert_same, spark_rows
 
 NAMES = ["with_country", "format_slice", "player_breakdown", "team_breakdown", "impact_by_grain",
-         "impact_study_sql", "region_segments", "factor_consistency", "impact_summary"]
+         "impact_study_sql", "region_segments", "factor_consistency", "impact_summary", "all_players_impact"]
 
 
 @pytest.mark.parametrize("name", NAMES)
