@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import duckdb
@@ -62,3 +63,23 @@ def test_stream_survives_restart(spark, sf_dir, tmp_path):
     assert {r.match_id for r in out.select("match_id").distinct().collect()} == ids
     run()
     assert landing.appended_rows(spark, target).count() == n
+
+
+def test_stream_from_raw_files(spark, tmp_path):
+    from tests.test_ingest import HAND_MADE
+    # Made-up match documents landed as files, one of them broken on purpose.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    other = json.loads(json.dumps(HAND_MADE))
+    other["info"]["dates"] = ["2021-05-05"]
+    (folder / "0042.json").write_text(json.dumps(HAND_MADE))
+    (folder / "0043.json").write_text(json.dumps(other))
+    (folder / "0044.json").write_text(json.dumps(HAND_MADE)[:50])
+    target, ckpt, work = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "work")
+    stream = landing.landing_file_stream(spark, str(folder))
+    landing.run_landing_stream(spark, stream, [], target, ckpt, work)
+    out = landing.appended_rows(spark, target)
+    assert sorted({r.match_id for r in out.collect()}) == ["0042", "0043"] and out.count() == 10
+    assert spark.read.parquet(work + "/quarantine").count() == 1
+    landing.run_landing_stream(spark, landing.landing_file_stream(spark, str(folder)), [], target, ckpt, work)
+    assert landing.appended_rows(spark, target).count() == 10
