@@ -11,7 +11,7 @@ from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators import people as ppl
 from crease.operators import ranking
-from crease.plans.stages import feature_roles
+from crease.plans.stages import feature_roles, rows_per_day
 from crease.session import job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_table, write_by_date, write_table
 
@@ -24,7 +24,8 @@ def player_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """Writes and returns the per (player, match, day) feature table with the points label."""
     out_dir = job_folder(spark, "player_feature_table", out_dir)
     path = output_path(spark, "player_feature_table", out_dir)
-    write_by_date(ft.player_feature_table(None, feature_roles(spark, data_dir)), path)
+    roles = feature_roles(spark, data_dir)
+    write_by_date(ft.player_feature_table(None, roles), path, rows_per_day=rows_per_day(roles))
     return read_back(spark, path)
 
 
@@ -73,7 +74,7 @@ def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None
     scored = mdl.score_with_trees(model, rows, MODEL_INPUTS).select(
         *ID_COLUMNS, "split", "fantasy_points", "prediction")
     path = output_path(spark, "predictions", out_dir)
-    write_by_date(scored, path)
+    write_by_date(scored, path, rows_per_day=rows.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")))
     return read_back(spark, path).select(*ID_COLUMNS, "split", "fantasy_points", "prediction")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crease.functions.joins import broadcast_if_small
+
 DELIVERIES_SCHEMA = T.StructType([
     T.StructField("innings_number", T.IntegerType()),
     T.StructField("batter_name", T.StringType()),
@@ -101,18 +103,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", key: str = "dt") -> None:
+# Rows one task writes for one date before the date is split over more tasks.
+ROWS_PER_WRITE_TASK = 4_000_000
+
+
+def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", key: str = "dt",
+                  rows_per_day: DataFrame | None = None, rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
     """Writes ``df`` as Parquet partitioned by ``key``.
 
     Rows are first hash-clustered by the partition key, so each date is
     written by one task as one file instead of one file per (task, date)
     pair. The partition count is the session's shuffle partition setting,
     given explicitly so that adaptive execution does not fold the write into
-    a handful of tasks.
+    a handful of tasks. When ``rows_per_day`` (``key``, ``rows``; an estimate
+    per date, one row per date) is given, a date above ``rows_per_task`` rows
+    is spread over proportionally many tasks, so one heavy date never lands
+    in a single task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartition(n, key).sortWithinPartitions(key)
-       .write.mode(mode).partitionBy(key).parquet(path))
+    if rows_per_day is None:
+        clustered = df.repartition(n, key)
+    else:
+        spread = rows_per_day.select(key, F.greatest(F.lit(1), F.ceil(F.col("rows") / rows_per_task))
+                                     .cast("int").alias("_parts"))
+        cols = df.columns
+        salted = (df.join(broadcast_if_small(spread), key, "left")
+                  .withColumn("_part", F.pmod(F.xxhash64(*[F.col(c) for c in cols]),
+                                              F.coalesce(F.col("_parts"), F.lit(1)))))
+        clustered = salted.repartition(n, key, "_part").select(*cols)
+    clustered.sortWithinPartitions(key).write.mode(mode).partitionBy(key).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -141,3 +141,18 @@ def test_progression_with_stored_copies(spark):
             for b, r, copies in [(0, 4, 3), (1, 0, 1), (2, 6, 2)] for _ in range(copies)]
     got = sorted((r.n, r.ball, r.runs_so_far) for r in lb.innings_progression(_balls(spark, rows)).collect())
     assert got == [(1, 0, 4), (2, 0, 8), (3, 0, 12), (4, 1, 12), (5, 2, 18), (6, 2, 24)]
+
+
+def test_heavy_date_is_spread_over_tasks(spark, tmp_path):
+    import os
+    from crease.sources.tables import write_by_date
+    d1, d2 = dt.date(2020, 1, 1), dt.date(2020, 1, 2)
+    # Made-up rows: one heavy date and one light date.
+    df = spark.createDataFrame([(i, d1) for i in range(1000)] + [(i, d2) for i in range(10)], "x long, dt date")
+    counts = df.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+    write_by_date(df, str(tmp_path / "t"), rows_per_day=counts, rows_per_task=100)
+    files = {p: [f for f in os.listdir(tmp_path / "t" / p) if f.endswith(".parquet")]
+             for p in os.listdir(tmp_path / "t") if p.startswith("dt=")}
+    assert len(files["dt=2020-01-01"]) > 1 and len(files["dt=2020-01-02"]) == 1
+    back = spark.read.parquet(str(tmp_path / "t"))
+    assert back.count() == 1010 and back.select("x", "dt").distinct().count() == 1010
