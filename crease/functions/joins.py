@@ -21,6 +21,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def broadcast_derived(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Writes a small side derived from a large input once, then broadcasts it if its count is within bound.
+
+    Counting first and joining afterwards would compute the large input twice;
+    the written copy is counted from file metadata and read by the join.
+    """
+    from crease.session import materialize
+    return broadcast_if_small(materialize(df, name), max_rows)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition where NULL key values match each other."""
     cond = F.lit(True)

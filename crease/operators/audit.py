@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.joins import broadcast_if_small
+from crease.session import materialize
 from crease.sources.tables import DELIVERY_COLUMNS
 
 # Relative standard deviation asked of the HyperLogLog++ sketches; 1% keeps
@@ -30,7 +31,8 @@ def duplicate_matches(deliveries: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("dt")).alias("dates"),
         F.sum("_n").alias("n_rows"),
         F.max("_n").alias("_most"))
-    candidates = per_match.where((F.size("dates") > 1) | (F.col("_most") > 1)).drop("_most")
+    candidates = materialize(per_match.where((F.size("dates") > 1) | (F.col("_most") > 1)).drop("_most"),
+                             "duplicate_candidates")
     ids = broadcast_if_small(candidates.select("match_id"))
     rows = deliveries.join(ids, "match_id", "left_semi")
     distinct = (rows.groupBy(*DELIVERY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.joins import broadcast_if_small, null_safe_on
+from crease.functions.joins import broadcast_derived, broadcast_if_small, null_safe_on
 from crease.functions.ratios import ratio_min_one
 
 KEYS = ["season", "country", "year", "opponent"]
@@ -130,15 +130,15 @@ def player_breakdown(balls: DataFrame, player_id: str, grains=None,
     rows = balls.where(F.col("batter_id") == player_id)
     outs = balls.where(F.col("wicket_player_id") == player_id)
     if outs_in_player_innings:
-        outs = outs.join(broadcast_if_small(player_innings(balls, player_id)), ["match_id", "innings_number"],
-                         "left_semi")
+        outs = outs.join(broadcast_derived(player_innings(balls, player_id), "player_innings"),
+                         ["match_id", "innings_number"], "left_semi")
     return _breakdown(rows, outs, grains)
 
 
 def team_breakdown(balls: DataFrame, player_id: str, grains=None) -> DataFrame:
     """The same measures for team-mates, in the innings where the batter faced a ball."""
     grains = grains_of(grains)
-    inn = broadcast_if_small(player_innings(balls, player_id))
+    inn = broadcast_derived(player_innings(balls, player_id), "player_innings")
     in_player_innings = balls.join(inn, ["match_id", "innings_number"], "left_semi")
     rows = in_player_innings.where(F.col("batter_id") != player_id)
     outs = in_player_innings.where((F.col("is_wicket") == 1) & (F.col("wicket_player_id") != player_id))

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.joins import broadcast_if_small
+from crease.functions.joins import broadcast_derived, broadcast_if_small
 from crease.functions.ratios import ratio_min_one, round_half_even_2
 
 
@@ -122,7 +122,7 @@ def qualified_batters(event_balls: DataFrame, min_runs: int = 100) -> DataFrame:
 
 def cumulative_runs(event_balls: DataFrame, qualified: DataFrame) -> DataFrame:
     """Runs per (qualified batter, day) and the running total over that batter's days."""
-    ids = broadcast_if_small(qualified.select("batter_id"))
+    ids = broadcast_derived(qualified.select("batter_id"), "qualified_batters")
     daily = (event_balls.join(ids, "batter_id", "left_semi")
              .groupBy("batter_id", "dt").agg(F.sum("batter_runs").alias("runs")))
     w = Window.partitionBy("batter_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
