@@ -71,3 +71,17 @@ def approx_distinct_players(deliveries: DataFrame, rsd: float = APPROX_RSD) -> D
     return (deliveries.groupBy("event_name", "season")
             .agg(F.approx_count_distinct("batter_id", rsd).alias("approx_batters"),
                  F.approx_count_distinct("bowler_id", rsd).alias("approx_bowlers")))
+
+
+def player_date_bounds(deliveries: DataFrame) -> DataFrame:
+    """Per player and format: first and latest match day and matches played, over all three roles.
+
+    Balls are reduced to distinct (player, format, match, day) first, so a
+    long-serving player's balls are combined on the map side.
+    """
+    ids = F.array_compact(F.array("batter_id", "bowler_id", "wicket_fielder_id"))
+    appearances = (deliveries.select(F.explode(ids).alias("player_id"), "match_type", "match_id", "dt")
+                   .distinct())
+    return (appearances.groupBy("player_id", "match_type")
+            .agg(F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"),
+                 F.count_distinct("match_id").alias("n_matches")))

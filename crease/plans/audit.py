@@ -54,3 +54,18 @@ UNION ALL SELECT 'event_name', event_name, count(DISTINCT match_id) FROM deliver
 UNION ALL SELECT 'city', city, count(DISTINCT match_id) FROM deliveries GROUP BY 2
 UNION ALL SELECT 'venue_name', venue_name, count(DISTINCT match_id) FROM deliveries GROUP BY 2
 """
+
+
+def player_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's first and latest match day and match count per format."""
+    return audit.player_date_bounds(read_deliveries(spark, data_dir))
+
+
+PLAYER_DATE_BOUNDS_SQL = """
+WITH a AS (
+  SELECT batter_id AS player_id, match_type, match_id, dt FROM deliveries
+  UNION SELECT bowler_id, match_type, match_id, dt FROM deliveries
+  UNION SELECT wicket_fielder_id, match_type, match_id, dt FROM deliveries WHERE wicket_fielder_id IS NOT NULL)
+SELECT player_id, match_type, min(dt) AS first_dt, max(dt) AS last_dt, count(DISTINCT match_id) AS n_matches
+FROM a GROUP BY player_id, match_type
+"""

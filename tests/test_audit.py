@@ -8,7 +8,7 @@ from crease.plans import audit as jobs
 from tests.compare import assert_same
 
 
-@pytest.mark.parametrize("name", ["duplicate_matches", "name_variants", "distinct_values"])
+@pytest.mark.parametrize("name", ["duplicate_matches", "name_variants", "distinct_values", "player_date_bounds"])
 def test_against_sql(spark, duck, sf_dir, name):
     assert_same(getattr(jobs, name)(spark, sf_dir), duck, getattr(jobs, f"{name.upper()}_SQL"))
 
