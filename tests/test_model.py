@@ -176,3 +176,11 @@ def test_model_package_reload(spark, sf_dir, tmp_path):
     a = fitted.transform(test).select("player_id", "match_id", "dt", "prediction")
     b = loaded.transform(test).select("player_id", "match_id", "dt", "prediction")
     assert a.exceptAll(b).count() == 0 and len(jobs.PIPELINE_INPUTS) == 72
+
+
+def test_null_surname_entries_are_skipped(spark):
+    people = spark.createDataFrame([("1", "E Elm", "E Elm")], "identifier string, name string, unique_name string")
+    # A made-up request whose typed list holds a missing entry.
+    req = spark.createDataFrame([(1, ["elm", None, "nobody"])], "request_id bigint, surnames array<string>")
+    assert sorted(r.surname for r in ppl.request_surnames(req).collect()) == ["elm", "nobody"]
+    assert [r.identifier for r in ppl.resolve_squad(req, people).collect()] == ["1"]
