@@ -131,7 +131,10 @@ def write_by_date(df: DataFrame, path: str, mode: str = "overwrite", key: str =
                   .withColumn("_part", F.pmod(F.xxhash64(*[F.col(c) for c in cols]),
                                               F.coalesce(F.col("_parts"), F.lit(1)))))
         clustered = salted.repartition(n, key, "_part").select(*cols)
-    clustered.sortWithinPartitions(key).write.mode(mode).partitionBy(key).parquet(path)
+    # Within a date, rows are ordered by match so that Parquet statistics let
+    # match lookups skip row groups.
+    order = [key] + (["match_id"] if "match_id" in df.columns else [])
+    clustered.sortWithinPartitions(*order).write.mode(mode).partitionBy(key).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
