@@ -27,7 +27,7 @@ def player_match_measures(balls: DataFrame, roles: DataFrame | None = None) -> D
     aggregation merges them; a role the player did not have gives NULL
     measures. The match's ground and gender come along.
     """
-    roles = role_rows(balls) if roles is None else roles
+    roles = role_rows(balls, names=False) if roles is None else roles
     sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
             "bowl_wickets", "bowl_maidens", "field_records", "fielding"]
     g = roles.groupBy(*KEY).agg(F.max("venue_name").alias("venue_name"), F.max("is_male").alias("is_male"),

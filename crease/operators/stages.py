@@ -78,7 +78,7 @@ MATCH_KEYS = ["player_id", "match_id", "dt", "venue_name", "is_male"]
 ROLES = ("bat", "bowl", "field")
 
 
-def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
+def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES, names: bool = True) -> DataFrame:
     """Every role's measures per (player, match, day, ground, gender), from one scan.
 
     Each ball yields a batting record, a bowling record and, when a fielder is
@@ -87,7 +87,9 @@ def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
     partial aggregate (bowling keeps the over, so maidens can be counted; the
     other roles leave it NULL), then per match. The role tables are filters on
     this aggregate's outputs, which the optimizer cannot push below it, so all
-    of them share one scan of the deliveries and one shuffle.
+    of them share one scan of the deliveries and one shuffle. With ``names``
+    off, the player names are neither read nor carried (column pruning cannot
+    see through the exploded records, so this is decided here).
     """
     flagged = delivery_flags(balls)
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
@@ -109,13 +111,16 @@ def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES) -> DataFrame:
     no_bat = (zero, zero, zero, zero, zero)
     no_bowl = (zero, zero, zero)
     no_field = (zero, zero)
+    def name(col: str):
+        return c(col) if names else none_s
+
     by_role = {
-        "bat": record(c("batter_id"), none_l, c("batter_name"), none_s, none_s,
+        "bat": record(c("batter_id"), none_l, name("batter_name"), none_s, none_s,
                       (c("batter_runs"), one, c("is_dismissed"), c("is_boundary"), c("is_six")), no_bowl, no_field),
-        "bowl": record(c("bowler_id"), c("over_number"), none_s, c("bowler_name"), none_s,
+        "bowl": record(c("bowler_id"), c("over_number"), none_s, name("bowler_name"), none_s,
                        no_bat, (c("total_runs"), one, c("is_wicket")), no_field),
         "field": F.when(c("wicket_fielder_id").isNotNull(),
-                        record(c("wicket_fielder_id"), none_l, none_s, none_s, c("wicket_fielder_name"),
+                        record(c("wicket_fielder_id"), none_l, none_s, none_s, name("wicket_fielder_name"),
                                no_bat, no_bowl, (one, c("is_dismissed")))),
     }
     records = F.array_compact(F.array(*[by_role[r] for r in roles]))
