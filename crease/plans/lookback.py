@@ -36,19 +36,21 @@ def _history_balls(spark: SparkSession, data_dir: str, requests: DataFrame, play
 def batting_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batting form of each requested player before the requested day."""
     requests = _requests(spark, data_dir)
-    return lk.batting_lookback(requests, stages.batter_match(_history_balls(spark, data_dir, requests, "batter_id")))
+    balls = _history_balls(spark, data_dir, requests, "batter_id")
+    return lk.batting_lookback(requests, stages.batter_match(None, stages.role_rows(balls, ("bat",), names=False)))
 
 
 def bowling_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bowling form of each requested player before the requested day."""
     requests = _requests(spark, data_dir)
-    return lk.bowling_lookback(requests, stages.bowler_match(_history_balls(spark, data_dir, requests, "bowler_id")))
+    balls = _history_balls(spark, data_dir, requests, "bowler_id")
+    return lk.bowling_lookback(requests, stages.bowler_match(None, stages.role_rows(balls, ("bowl",), names=False)))
 
 
 def fielding_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fielding dismissals of each requested player before the requested day."""
     requests = _requests(spark, data_dir)
-    roles = stages.role_rows(_history_balls(spark, data_dir, requests, "wicket_fielder_id"), ("field",))
+    roles = stages.role_rows(_history_balls(spark, data_dir, requests, "wicket_fielder_id"), ("field",), names=False)
     rows = roles.where(F.col("field_records") > 0).select(
         "player_id", "match_id", "dt", "venue_name", F.col("fielding").alias("fielding_wicket_sum"))
     return lk.fielding_lookback(requests, rows)
