@@ -105,14 +105,15 @@ def impact_study(spark: SparkSession, data_dir: str, player_id: str | None = Non
     out_dir = job_folder(spark, "impact_study", out_dir)
     pid = _player(spark, data_dir, player_id, match_type)
     balls = _balls(spark, data_dir, match_type)
+    # One write per family: the six grain tables are the grain partitions of one
+    # table, the four segment tables the segment partitions of another.
     grains_path = output_path(spark, "impact_grains", out_dir)
-    write_table(im.impact_by_grain(balls, pid, None, k), grains_path)
+    im.impact_by_grain(balls, pid, None, k).write.mode("overwrite").partitionBy("grain").parquet(grains_path)
     rows = read_back(spark, grains_path)
-    for g in im.GRAINS:
-        write_table(rows.where(F.col("grain") == g), output_path(spark, f"impact_{g}", out_dir))
+    segments_path = output_path(spark, "impact_segments", out_dir)
     segments = im.region_segments(rows.where(F.col("grain") == "season_country"), home_country)
-    for seg in ("Home", "Away", "SENA", "Subcontinent"):
-        write_table(segments.where(F.col("segment") == seg), output_path(spark, f"segment_{seg.lower()}", out_dir))
+    segments.write.mode("overwrite").partitionBy("segment").parquet(segments_path)
+    segments = read_back(spark, segments_path)
     summary_path = output_path(spark, "impact_summary", out_dir)
     write_table(im.impact_summary(segments, rows.where(F.col("grain") == "year")), summary_path)
     return read_back(spark, summary_path)

@@ -20,8 +20,11 @@ def test_against_sql(spark, duck, sf_dir, name):
 
 def test_impact_study_writes_tables(spark, duck, sf_dir, tmp_path):
     assert_same(jobs.impact_study(spark, sf_dir, out_dir=str(tmp_path)), duck, jobs.IMPACT_STUDY_SQL)
-    for name in ["impact_year", "impact_season_country", "segment_home", "segment_sena", "impact_summary"]:
-        assert (tmp_path / name).exists()
+    grains = {p.name for p in (tmp_path / "impact_grains").iterdir() if p.name.startswith("grain=")}
+    assert grains == {f"grain={g}" for g in im.GRAINS}
+    segments = {p.name for p in (tmp_path / "impact_segments").iterdir() if p.name.startswith("segment=")}
+    assert segments <= {"segment=Home", "segment=Away", "segment=SENA", "segment=Subcontinent"} and segments
+    assert (tmp_path / "impact_summary").exists()
 
 
 def test_all_players_equals_per_batter(spark, sf_dir):
