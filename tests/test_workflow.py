@@ -20,3 +20,24 @@ def test_incremental_mode_reports_metrics(spark, sf_dir, tmp_path):
     preds = spark.read.parquet(str(tmp_path / "predictions"))
     assert preds.where(F.col("split") == "test").count() == row.n_test_rows
     assert (tmp_path / "points_model").exists()
+
+
+def test_full_mode_rebuilds_from_valid_files(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from crease.sources import matches as mf
+    from tests.test_ingest import HAND_MADE
+
+    # Made-up landing table: copies of the hand-made match under different ids and days.
+    rows = []
+    for i in range(12):
+        doc = json.loads(json.dumps(HAND_MADE))
+        doc["info"]["dates"] = [f"2021-0{1 + i % 9}-1{i % 10}"]
+        rows.append((f"landing/x/{5000 + i}.json", json.dumps(doc), dt.datetime(2021, 12, 1, 0, 0, i)))
+    data = tmp_path / "data"
+    spark.createDataFrame(rows, mf.LANDING_SCHEMA).write.parquet(str(data / "match_files.parquet"))
+    row = workflow.end_to_end(spark, str(data), mode="Full", out_dir=str(tmp_path / "out")).first()
+    stored = spark.read.parquet(str(tmp_path / "out" / "deliveries"))
+    assert stored.count() == 12 * 5 and stored.select("match_id").distinct().count() == 12
+    assert row.n_test_rows >= 0
