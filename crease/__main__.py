@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     if unknown:
         parser.error(f"{args.job} takes no parameter {sorted(unknown)}")
     active = SparkSession.getActiveSession()
-    spark = active if active is not None else build_session("local[*]")
+    spark = active if active is not None else build_session(master=None, shuffle_partitions=None)
     result = job(spark, args.data_dir, **{k: _value(v, accepted[k].default) for k, v in params.items()})
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -11,30 +11,39 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 _RUN_FOLDERS: dict[int, str] = {}
 
 
-def build_session(master: str = "local[8]", app: str = "crease", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[8]", app: str = "crease", shuffle_partitions: int | None = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes and
     splits skewed shuffle partitions; the session time zone is UTC so that dates
-    and timestamps mean the same on every executor.
+    and timestamps mean the same on every executor. With ``master`` None, a
+    master configured by ``spark-submit`` is kept (local mode otherwise), and
+    ``shuffle_partitions`` None keeps the configured partition count.
     """
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master)
+    elif not SparkConf().contains("spark.master"):
+        builder = builder.master("local[*]")
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
