@@ -32,11 +32,14 @@ def test_all_players_equals_per_batter(spark, sf_dir):
     ids = [r.player_id for r in everyone.groupBy("player_id").count()
            .orderBy(F.col("count").desc(), "player_id").limit(2).collect()]
     ids += [r.player_id for r in everyone.orderBy("player_id").limit(1).collect()]
-    for pid in ids:
-        one = jobs.impact_by_grain(spark, sf_dir, player_id=pid).where(F.col("grain") == "year")
-        want = one.select(F.lit(pid).alias("player_id"), *[c for c in everyone.columns if c != "player_id"])
-        got = everyone.where(F.col("player_id") == pid)
-        assert spark_rows(got)[1] == spark_rows(want)[1], pid
+    try:
+        for pid in ids:
+            one = jobs.impact_by_grain(spark, sf_dir, player_id=pid).where(F.col("grain") == "year")
+            want = one.select(F.lit(pid).alias("player_id"), *[c for c in everyone.columns if c != "player_id"])
+            got = everyone.where(F.col("player_id") == pid)
+            assert spark_rows(got)[1] == spark_rows(want)[1], pid
+    finally:
+        everyone.unpersist()
 
 
 def test_runs_factor_case(spark):
