@@ -64,3 +64,10 @@ def test_thresholds_are_strict(spark):
     assert lb.qualified_batters(balls, 100).count() == 0
     assert lb.powerplay_batting(balls, 5).count() == 0
     assert lb.powerplay_batting(balls, 4).count() == 1
+
+
+def test_powerplay_slice_keeps_the_last_over(spark):
+    # Made-up balls of one competition in overs 5, 6 and 7.
+    rows = [("E", o, "x") for o in (5, 6, 7)] + [("Other", 1, "x")]
+    balls = spark.createDataFrame(rows, "event_name string, over_number bigint, batter_id string")
+    assert sorted(r.over_number for r in lb.powerplay_slice(balls, "E", 6).collect()) == [5, 6]
