@@ -71,3 +71,11 @@ def test_powerplay_slice_keeps_the_last_over(spark):
     rows = [("E", o, "x") for o in (5, 6, 7)] + [("Other", 1, "x")]
     balls = spark.createDataFrame(rows, "event_name string, over_number bigint, batter_id string")
     assert sorted(r.over_number for r in lb.powerplay_slice(balls, "E", 6).collect()) == [5, 6]
+
+
+def test_fourth_innings_slice_edges(spark):
+    # Made-up balls around the date cut, in several innings positions and spellings of the format.
+    rows = [(dt.date(2010, 12, 31), 3, "Test"), (dt.date(2011, 1, 1), 3, "TEST"), (dt.date(2011, 1, 1), 2, "Test"),
+            (dt.date(2011, 1, 1), 3, "MDM")]
+    balls = spark.createDataFrame(rows, "dt date, innings_number int, match_type string")
+    assert [(r.dt, r.match_type) for r in lb.fourth_innings_slice(balls).collect()] == [(dt.date(2011, 1, 1), "TEST")]
