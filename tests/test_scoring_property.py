@@ -37,3 +37,14 @@ def test_points_match_plain_scoring(spark, rows):
     df = spark.createDataFrame(rows, schema)
     got = [r.p for r in df.select(fantasy_points(*[F.col(f"c{i}") for i in range(10)]).alias("p")).collect()]
     assert got == [plain_points(*row) for row in rows]
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.floats(min_value=0, max_value=1e6, allow_nan=False),
+                                  st.fractions(min_value=0, max_value=1000, max_denominator=400).map(float)),
+                       min_size=1, max_size=200))
+def test_card_rounding_is_half_even_on_the_scaled_value(spark, values):
+    from crease.functions.ratios import round_half_even_2
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.v for r in df.select(round_half_even_2(F.col("x")).alias("v")).collect()]
+    assert got == [round(v * 100) / 100 for v in values]
