@@ -163,14 +163,27 @@ def snapshot_history(balls: DataFrame, roles: DataFrame | None = None) -> DataFr
         *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(m) for m in list(MEASURE_STEMS) + FIELDING])
 
 
+def appearances(balls: DataFrame) -> DataFrame:
+    """Who took part in which match: the batter and bowler of each ball (``plays``) and the fielder of a wicket."""
+    people = F.array(*[F.struct(F.col(c).alias("player_id"), F.lit(c != "wicket_fielder_id").alias("plays"))
+                       for c in ("batter_id", "bowler_id", "wicket_fielder_id")])
+    return (balls.select("match_id", "dt", "venue_name", F.when(F.col("gender") == "male", 1).otherwise(0).alias("is_male"),
+                         F.explode(people).alias("who"))
+            .where("who.player_id is not null").select("match_id", "dt", "venue_name", "is_male", "who.*"))
+
+
+def with_history(pairs: DataFrame, history: DataFrame) -> DataFrame:
+    """The (request, player) pairs whose player has any history of the request's gender before its day."""
+    first = history.groupBy("player_id", "is_male").agg(F.min("dt").alias("_first"))
+    return pairs.join(first, ["player_id", "is_male"]).where(F.col("_first") < F.col("as_of")).drop("_first")
+
+
 def feature_snapshot(pairs: DataFrame, history: DataFrame) -> DataFrame:
     """Model inputs as of each request's day for its players that have any history before it.
 
     A player with history only older than 1000 days keeps an all-zero row.
     """
-    first = history.groupBy("player_id", "is_male").agg(F.min("dt").alias("_first"))
-    present = (pairs.join(first, ["player_id", "is_male"])
-               .where(F.col("_first") < F.col("as_of")).drop("_first"))
+    present = with_history(pairs, history)
     sums = snapshot_sums(pairs, history)
     stems = [f"{stem}_{h}" for stem in BATTING_STEMS + BOWLING_STEMS for h in HORIZONS] + SNAPSHOT_EXTRAS
     out = present.join(sums, ["request_id", "player_id"], "left")

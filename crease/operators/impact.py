@@ -79,7 +79,9 @@ def grains_of(keys_or_names) -> dict[str, list[str]]:
     if isinstance(keys_or_names, dict):
         return dict(keys_or_names)
     items = list(keys_or_names)
-    if items and all(k in KEYS for k in items):
+    if not items:
+        return {"total": []}
+    if all(k in KEYS for k in items):
         ordered = [k for k in KEYS if k in items]
         return {"_".join(ordered): ordered}
     return {g: GRAINS[g] for g in items}
@@ -199,7 +201,7 @@ def factor_consistency(impact: DataFrame, home_country: str, threshold: float =
     stats = (long.groupBy("x.factor", "scope")
              .agg(F.count_if(F.col("x.value") > threshold).alias("n_above"),
                   F.count(F.lit(1)).alias("n_groups"),
-                  F.round(F.median("x.value"), 9).alias("median")))
+                  F.median("x.value").alias("median")))
     spark = impact.sparkSession
     frame = spark.createDataFrame([(f, s) for f in FACTORS for s in ("all", "home", "away")],
                                   "factor string, scope string")

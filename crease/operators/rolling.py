@@ -4,8 +4,7 @@ A rolling sum at day d over N days covers d - N <= dt <= d, the row itself and
 every other row of the same day included. Rows are first summed per
 (key, day); the window then runs over at most one row per calendar day of a
 key, so its largest partition is bounded by the date range rather than by how
-many matches the busiest player played. The rolled daily values are joined
-back to the input on (key, day).
+many matches the busiest player played.
 """
 
 from __future__ import annotations
@@ -33,9 +32,21 @@ def rolling_day_sums(df: DataFrame, keys: list[str], measures: dict[str, str], h
 
 def with_rolling_sums(df: DataFrame, player_col: str, measures: dict[str, str], horizons: list[int],
                       venue_horizon: int | None = None, venue_col: str = "venue_name") -> DataFrame:
-    """Adds trailing sums per player, and optionally per (player, venue)."""
-    out = df.join(rolling_day_sums(df, [player_col], measures, horizons), [player_col, "dt"], "left")
+    """Adds trailing sums per player, and optionally per (player, venue).
+
+    Rows are dealt by player once. Those of one day (and venue) are set aside
+    while the windows run over their sums, and unfolded again afterwards.
+    """
+    keys = [player_col, "dt"] + ([venue_col] if venue_horizon is not None else [])
+    rest = [c for c in df.columns if c not in keys]
+    daily = df.repartition(player_col).groupBy(*keys).agg(
+        F.collect_list(F.struct(*rest)).alias("_rows"), *[F.sum(src).alias(src) for src in measures])
+    order = F.unix_date("dt")
+    spans = [(f"_{n}D", Window.partitionBy(player_col).orderBy(order).rangeBetween(-n, 0)) for n in horizons]
     if venue_horizon is not None:
-        by_venue = rolling_day_sums(df, [player_col, venue_col], measures, [venue_horizon], suffix="_venue")
-        out = out.join(by_venue, [player_col, venue_col, "dt"], "left")
-    return out
+        spans.append((f"_{venue_horizon}D_venue",
+                      Window.partitionBy(player_col, venue_col).orderBy(order).rangeBetween(-venue_horizon, 0)))
+    sums = [F.sum(src).over(span).cast("bigint").alias(stem + suffix) for suffix, span in spans for src, stem in measures.items()]
+    rolled = daily.select(*keys, "_rows", *sums)
+    return (rolled.select(*keys, F.explode("_rows").alias("_row"), *rolled.columns[len(keys) + 1:])
+            .select(*keys, "_row.*", *rolled.columns[len(keys) + 1:]))

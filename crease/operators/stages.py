@@ -8,12 +8,11 @@ task. Rolling sums come from :mod:`crease.operators.rolling`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.ratios import ratio_or_numerator
 from crease.operators.rolling import with_rolling_sums
-from crease.operators.scope import delivery_flags
 
 HORIZONS = [30, 90, 300, 1000]
 VENUE_HORIZON = 1000
@@ -78,6 +77,10 @@ MATCH_KEYS = ["player_id", "match_id", "dt", "venue_name", "is_male"]
 ROLES = ("bat", "bowl", "field")
 
 
+def is_male() -> Column:
+    return F.when(F.col("gender") == "male", 1).otherwise(0).alias("is_male")
+
+
 def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES, names: bool = True) -> DataFrame:
     """Every role's measures per (player, match, day, ground, gender), from one scan.
 
@@ -91,19 +94,19 @@ def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES, names: bool = Tr
     off, the player names are neither read nor carried (column pruning cannot
     see through the exploded records, so this is decided here).
     """
-    flagged = delivery_flags(balls)
+    out = F.coalesce(F.col("wicket_player_id") == F.col("batter_id"), F.lit(False)).cast("bigint")
     zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     none_l, none_s = F.lit(None).cast("bigint"), F.lit(None).cast("string")
     c = F.col
 
     def record(player, over, bat_name, bowl_name, field_name, bat, bowl, field):
-        bat_runs, bat_balls, out, four, six = bat
+        bat_runs, bat_balls, bat_out, four, six = bat
         bowl_runs, bowl_balls, wickets = bowl
         field_rec, fielding = field
         return F.struct(player.alias("player_id"), over.alias("over_number"), bat_name.alias("bat_name"),
                         bowl_name.alias("bowl_name"), field_name.alias("field_name"),
                         bat_runs.cast("bigint").alias("bat_runs"), bat_balls.alias("bat_balls"),
-                        out.cast("bigint").alias("bat_out"), four.cast("bigint").alias("bat_four"),
+                        bat_out.cast("bigint").alias("bat_out"), four.cast("bigint").alias("bat_four"),
                         six.cast("bigint").alias("bat_six"), bowl_runs.cast("bigint").alias("bowl_runs"),
                         bowl_balls.alias("bowl_balls"), wickets.cast("bigint").alias("bowl_wickets"),
                         field_rec.alias("field_records"), fielding.cast("bigint").alias("fielding"))
@@ -116,15 +119,15 @@ def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES, names: bool = Tr
 
     by_role = {
         "bat": record(c("batter_id"), none_l, name("batter_name"), none_s, none_s,
-                      (c("batter_runs"), one, c("is_dismissed"), c("is_boundary"), c("is_six")), no_bowl, no_field),
+                      (c("batter_runs"), one, out, c("batter_runs").isin(4, 5).cast("bigint"), (c("batter_runs") >= 6).cast("bigint")), no_bowl, no_field),
         "bowl": record(c("bowler_id"), c("over_number"), none_s, name("bowler_name"), none_s,
                        no_bat, (c("total_runs"), one, c("is_wicket")), no_field),
         "field": F.when(c("wicket_fielder_id").isNotNull(),
                         record(c("wicket_fielder_id"), none_l, none_s, none_s, name("wicket_fielder_name"),
-                               no_bat, no_bowl, (one, c("is_dismissed")))),
+                               no_bat, no_bowl, (one, out))),
     }
     records = F.array_compact(F.array(*[by_role[r] for r in roles]))
-    exploded = flagged.select("match_id", "dt", "venue_name", "is_male", F.explode(records).alias("r")) \
+    exploded = balls.select("match_id", "dt", "venue_name", is_male(), F.explode(records).alias("r")) \
         .select("match_id", "dt", "venue_name", "is_male", "r.*")
     sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
             "bowl_wickets", "field_records", "fielding"]
@@ -139,7 +142,12 @@ def role_rows(balls: DataFrame, roles: tuple[str, ...] = ROLES, names: bool = Tr
 
 def batter_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (batter, match, day, venue, gender): runs, balls, dismissals, fours and sixes."""
-    roles = role_rows(balls, ("bat",)) if roles is None else roles
+    if roles is None:
+        runs = F.col("batter_runs")
+        return balls.groupBy(F.col("batter_id").alias("player_id"), "match_id", "dt", "venue_name", is_male()).agg(
+            F.max("batter_name").alias("batter_name"), F.sum(runs).alias("batter_run_sum"),
+            F.count(F.lit(1)).alias("balls_faced"), F.count_if(F.col("wicket_player_id") == F.col("batter_id")).alias("dismissals"),
+            F.count_if((runs >= 4) & (runs < 6)).alias("boundary_count"), F.count_if(runs >= 6).alias("six_count"))
     return roles.where(F.col("bat_balls") > 0).select(
         "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bat_name").alias("batter_name"),
         F.col("bat_runs").alias("batter_run_sum"), F.col("bat_balls").alias("balls_faced"),
@@ -153,7 +161,13 @@ def bowler_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     All extras are charged to the bowler and every wicket credited; a maiden
     is an over number (innings merged) in which the bowler conceded nothing.
     """
-    roles = role_rows(balls, ("bowl",)) if roles is None else roles
+    if roles is None:
+        overs = balls.groupBy(F.col("bowler_id").alias("player_id"), "match_id", "dt", "venue_name", is_male(), "over_number").agg(
+            F.max("bowler_name").alias("bowler_name"), F.sum("total_runs").alias("runs"), F.count(F.lit(1)).alias("balls"),
+            F.sum("is_wicket").alias("wickets"))
+        return overs.groupBy(*MATCH_KEYS).agg(
+            F.max("bowler_name").alias("bowler_name"), F.sum("runs").alias("total_run_sum"), F.sum("balls").alias("deliveries"),
+            F.sum("wickets").alias("wicket_sum"), F.count_if(F.col("runs") == 0).alias("maiden_count"))
     return roles.where(F.col("bowl_balls") > 0).select(
         "player_id", "match_id", "dt", "venue_name", "is_male", F.col("bowl_name").alias("bowler_name"),
         F.col("bowl_runs").alias("total_run_sum"), F.col("bowl_balls").alias("deliveries"),
@@ -162,7 +176,11 @@ def bowler_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
 
 def fielder_match(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per named fielder and match: dismissals where the striker was out (non-striker run outs add 0)."""
-    roles = role_rows(balls, ("field",)) if roles is None else roles
+    if roles is None:
+        caught = balls.where(F.col("wicket_fielder_id").isNotNull())
+        return caught.groupBy(F.col("wicket_fielder_id").alias("player_id"), "match_id", "dt", is_male()).agg(
+            F.max("wicket_fielder_name").alias("wicket_fielder_name"),
+            F.count_if(F.col("wicket_player_id") == F.col("batter_id")).alias("fielding_wicket_sum"))
     return (roles.where(F.col("field_records") > 0)
             .groupBy("player_id", "match_id", "dt", "is_male")
             .agg(F.max("field_name").alias("wicket_fielder_name"),

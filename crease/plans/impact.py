@@ -108,12 +108,13 @@ def impact_study(spark: SparkSession, data_dir: str, player_id: str | None = Non
     # One write per family: the six grain tables are the grain partitions of one
     # table, the four segment tables the segment partitions of another.
     grains_path = output_path(spark, "impact_grains", out_dir)
-    im.impact_by_grain(balls, pid, None, k).write.mode("overwrite").partitionBy("grain").parquet(grains_path)
-    rows = read_back(spark, grains_path)
+    grains = im.impact_by_grain(balls, pid, None, k)
+    grains.write.mode("overwrite").partitionBy("grain").parquet(grains_path)
+    rows = read_back(spark, grains_path, grains.schema)
     segments_path = output_path(spark, "impact_segments", out_dir)
     segments = im.region_segments(rows.where(F.col("grain") == "season_country"), home_country)
     segments.write.mode("overwrite").partitionBy("segment").parquet(segments_path)
-    segments = read_back(spark, segments_path)
+    segments = read_back(spark, segments_path, segments.schema)
     summary_path = output_path(spark, "impact_summary", out_dir)
     write_table(im.impact_summary(segments, rows.where(F.col("grain") == "year")), summary_path)
     return read_back(spark, summary_path)
@@ -233,7 +234,7 @@ FACTOR_CONSISTENCY_SQL = IMPACT_STUDY_SQL_SQL.replace("\nSELECT p.grain", ", i A
 , fr AS (SELECT * FROM (VALUES ('runs_factor'), ('deliveries_factor'), ('strike_rate_factor')) f(factor),
                        (VALUES ('all'), ('home'), ('away')) s(scope))
 SELECT fr.factor, fr.scope, coalesce(count_if(l.v > 0.9), 0)::BIGINT AS n_above, count(l.scope)::BIGINT AS n_groups,
-  round(median(l.v), 9) AS median
+  median(l.v) AS median
 FROM fr LEFT JOIN l ON fr.factor = l.factor AND fr.scope = l.scope GROUP BY fr.factor, fr.scope
 """
 

@@ -7,11 +7,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crease.functions.joins import broadcast_if_small
 from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators import people as ppl
-from crease.operators import ranking
-from crease.plans.stages import feature_roles, rows_per_day
+from crease.operators import ranking, stages
+from crease.plans.stages import feature_balls, feature_roles, rows_per_day
 from crease.session import job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_table, write_by_date, write_table
 
@@ -25,8 +26,9 @@ def player_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = job_folder(spark, "player_feature_table", out_dir)
     path = output_path(spark, "player_feature_table", out_dir)
     roles = feature_roles(spark, data_dir)
-    write_by_date(ft.player_feature_table(None, roles), path, rows_per_day=rows_per_day(roles))
-    return read_back(spark, path)
+    features = ft.player_feature_table(None, roles)
+    write_by_date(features, path, rows_per_day=rows_per_day(roles))
+    return read_back(spark, path, features.schema)
 
 
 def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +55,7 @@ def _splits(spark: SparkSession, data_dir: str, out_dir: str | None, roles: Data
 
 
 def _trained(spark: SparkSession, data_dir: str, out_dir: str | None, roles: DataFrame | None = None):
+    """The trees fitted on the training split and read back, with both splits."""
     train, test = _splits(spark, data_dir, out_dir, roles)
     fitted = mdl.fit_trees(train, MODEL_INPUTS)
     return mdl.save_and_reload_trees(fitted, output_path(spark, "points_model", out_dir)), train, test
@@ -65,17 +68,24 @@ def train_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return mdl.score_with_trees(model, test, MODEL_INPUTS).select(*ID_COLUMNS, "fantasy_points", "prediction")
 
 
-def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scores the training and test tables with the saved model; writes predictions by date."""
+def batch_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  model_path: str | None = None) -> DataFrame:
+    """Scores the training and test tables with a saved model; writes predictions by date.
+
+    ``model_path`` names the model; without it one is trained first.
+    """
     out_dir = job_folder(spark, "batch_predict", out_dir)
-    model, train, test = _trained(spark, data_dir, out_dir)
+    if model_path is None:
+        model, train, test = _trained(spark, data_dir, out_dir)
+    else:
+        model, (train, test) = mdl.load_trees(model_path), _splits(spark, data_dir, out_dir)
     rows = (train.withColumn("split", F.lit("train"))
             .unionByName(test.withColumn("split", F.lit("test"))))
     scored = mdl.score_with_trees(model, rows, MODEL_INPUTS).select(
         *ID_COLUMNS, "split", "fantasy_points", "prediction")
     path = output_path(spark, "predictions", out_dir)
     write_by_date(scored, path, rows_per_day=rows.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")))
-    return read_back(spark, path).select(*ID_COLUMNS, "split", "fantasy_points", "prediction")
+    return read_back(spark, path, scored.schema)
 
 
 def model_package(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,10 +97,11 @@ def model_package(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return loaded.transform(test).select(*ID_COLUMNS, "fantasy_points", "prediction")
 
 
-def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each model input's share of the trees' total split gain, ranked."""
+def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """Each model input's share of the trees' total split gain, ranked; of the model saved at ``model_path`` if given."""
     out_dir = job_folder(spark, "feature_importances", out_dir)
-    model, _, _ = _trained(spark, data_dir, out_dir)
+    model = mdl.load_trees(model_path) if model_path else _trained(spark, data_dir, out_dir)[0]
     # One value per model input: a fixed-size list taken from the fitted model.
     df = spark.createDataFrame(mdl.importances(model, MODEL_INPUTS), "feature string, importance double")
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("importance").desc())).cast("int"))
@@ -117,13 +128,28 @@ def _squad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.join(req, "request_id").withColumnRenamed("identifier", "player_id")
 
 
-def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ranks each request's named players by predicted points at the venue as of the day."""
+def _squad_history(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+    """The role history of the requested players alone."""
+    balls = feature_balls(spark, data_dir)
+    wanted = materialize(pairs.select("player_id").distinct(), "squad_players")
+    roles = stages.role_rows(balls, names=False).join(broadcast_if_small(wanted), "player_id", "left_semi")
+    return materialize(ft.snapshot_history(None, roles), "squad_history")
+
+
+def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     model_path: str | None = None) -> DataFrame:
+    """Ranks each request's named players by predicted points at the venue as of the day.
+
+    ``model_path`` names a saved model; without it one is trained first.
+    """
     out_dir = job_folder(spark, "squad_prediction", out_dir)
-    roles = feature_roles(spark, data_dir)
-    model, _, _ = _trained(spark, data_dir, out_dir, roles)
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, roles))
+    if model_path is None:
+        roles = feature_roles(spark, data_dir)
+        model, history = _trained(spark, data_dir, out_dir, roles)[0], ft.snapshot_history(None, roles)
+    else:
+        model, history = mdl.load_trees(model_path), _squad_history(spark, data_dir, pairs)
+    snap = ft.feature_snapshot(pairs, history)
     scored = mdl.score_with_trees(model, snap, MODEL_INPUTS)
     rank = F.rank().over(Window.partitionBy("request_id").orderBy(F.col("prediction").desc())).cast("int")
     return scored.select("request_id", "player_id", "unique_name", "prediction", rank.alias("predicted_rank"))
@@ -132,7 +158,7 @@ def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per squad request and named player with history: the 50 sums and 25 ratios as of the day."""
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
+    snap = ft.feature_snapshot(pairs, _squad_history(spark, data_dir, pairs))
     sums = [f"{stem}_{h}" for stem in ft.BATTING_STEMS + ft.BOWLING_STEMS for h in ft.HORIZONS] + ft.SNAPSHOT_EXTRAS
     ratios = [c for c in ft.MODEL_INPUTS if c != "is_male" and c not in sums]
     return snap.select("request_id", "player_id", "venue_name", "as_of", "is_male", *sums, *ratios)
@@ -143,7 +169,7 @@ def squad_features(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "squad_requests")
     people = read_table(spark, data_dir, "people")
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, ft.snapshot_history(None, feature_roles(spark, data_dir)))
+    snap = ft.with_history(pairs, ft.appearances(feature_balls(spark, data_dir)))
     counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_people"))
     with_hist = snap.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_with_history"))
     keys = people.select(ppl.surname_key(F.col("unique_name")).alias("surname")).distinct()
@@ -168,13 +194,14 @@ def people_search(spark: SparkSession, data_dir: str, text: str = "el") -> DataF
 def venue_search(spark: SparkSession, data_dir: str, text: str = "oval",
                  as_of: _dt.date = _dt.date(2026, 12, 31)) -> DataFrame:
     """Recently used grounds whose name contains a text."""
-    return ppl.venue_search(ft.player_feature_table(None, feature_roles(spark, data_dir)), text, as_of)
+    return ppl.venue_search(feature_balls(spark, data_dir), text, as_of)
 
 
 def scoring_requests(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` feature rows with a ground as JSON scoring requests."""
-    rows = (ft.player_feature_table(None, feature_roles(spark, data_dir)).where(F.col("venue_name").isNotNull())
-            .select("dt", "match_id", "player_id", "venue_name")
+    rows = (ft.appearances(feature_balls(spark, data_dir)).where("plays")
+            .groupBy("dt", "match_id", "player_id").agg(F.max("venue_name").alias("venue_name"))
+            .where(F.col("venue_name").isNotNull())
             .orderBy("dt", "match_id", "player_id").limit(n))
     i = (F.row_number().over(Window.orderBy("dt", "match_id", "player_id")) - 1).cast("int")
     body = F.to_json(F.struct(

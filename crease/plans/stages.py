@@ -26,39 +26,36 @@ def feature_roles(spark: SparkSession, data_dir: str, roles: tuple[str, ...] = s
 
 
 def rows_per_day(roles: DataFrame) -> DataFrame:
-    """Role-aggregate rows per day: an upper bound on a stage's rows per day, for balancing writes."""
+    """Rows per day of a stage's input, balls or role rows: a bound on its own rows per day, for balancing writes."""
     return roles.groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _write_stage(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None,
-                 roles: DataFrame | None = None) -> DataFrame:
+                 balls: DataFrame) -> DataFrame:
     path = output_path(spark, name, out_dir)
-    write_by_date(df, path, rows_per_day=None if roles is None else rows_per_day(roles))
-    return read_back(spark, path).select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
+    write_by_date(df, path, rows_per_day=rows_per_day(balls))
+    return read_back(spark, path, df.schema)
 
 
 def batter_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the batting stage, partitioned by date."""
     out_dir = job_folder(spark, "batter_match_stage", out_dir)
-    roles = feature_roles(spark, data_dir, ("bat",))
-    return _write_stage(spark, stages.batter_match_stage(None, roles), "batter_match_stage",
-                        out_dir, roles)
+    balls = feature_balls(spark, data_dir)
+    return _write_stage(spark, stages.batter_match_stage(balls), "batter_match_stage", out_dir, balls)
 
 
 def bowler_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the bowling stage, partitioned by date."""
     out_dir = job_folder(spark, "bowler_match_stage", out_dir)
-    roles = feature_roles(spark, data_dir, ("bowl",))
-    return _write_stage(spark, stages.bowler_match_stage(None, roles), "bowler_match_stage",
-                        out_dir, roles)
+    balls = feature_balls(spark, data_dir)
+    return _write_stage(spark, stages.bowler_match_stage(balls), "bowler_match_stage", out_dir, balls)
 
 
 def fielder_match_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes and returns the fielding stage, partitioned by date."""
     out_dir = job_folder(spark, "fielder_match_stage", out_dir)
-    roles = feature_roles(spark, data_dir, ("field",))
-    return _write_stage(spark, stages.fielder_match_stage(None, roles), "fielder_match_stage",
-                        out_dir, roles)
+    balls = feature_balls(spark, data_dir)
+    return _write_stage(spark, stages.fielder_match_stage(balls), "fielder_match_stage", out_dir, balls)
 
 
 def fantasy_points(spark: SparkSession, data_dir: str) -> DataFrame:

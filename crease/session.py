@@ -41,6 +41,8 @@ def build_session(master: str | None = "local[8]", app: str = "crease", shuffle_
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # By default listing a table of many date folders starts a task for each.
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -7,8 +7,7 @@ then prune whole folders.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,23 +141,29 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on any Hadoop file system."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory())
+
+
 def read_back(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Reads a table the job wrote, restoring the declared column order."""
-    df = spark.read.parquet(path)
+    """Reads a table the job wrote, restoring the declared column order.
+
+    A table written by date without any rows has no files; with a declared
+    schema it comes back empty.
+    """
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
     if schema is not None:
         df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as one CSV file with a header row."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so the path can be used with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+    """Writes ``df`` as a folder of CSV files, each with a header row."""
+    df.write.mode("overwrite").option("header", True).csv(path)

@@ -50,7 +50,7 @@ def build_known_ids(spark: SparkSession, stored_paths: list[str], index_path: st
     Each micro-batch later adds its own appended ids next to them, under its
     batch number, so the check never rereads appended delivery rows.
     """
-    frames = [spark.read.parquet(p).select("match_id") for p in stored_paths if path_exists(spark, p)]
+    frames = [read_back(spark, p, DELIVERIES_SCHEMA).select("match_id") for p in stored_paths if path_exists(spark, p)]
     ids = frames[0] if frames else spark.createDataFrame([], "match_id string")
     for f in frames[1:]:
         ids = ids.unionByName(f)
