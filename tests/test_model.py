@@ -117,8 +117,8 @@ def test_train_and_test_share_no_match(spark, sf_dir, tmp_path):
     split = jobs.train_test_split(spark, sf_dir, out_dir=str(tmp_path))
     both = split.groupBy("match_id").agg(F.count_distinct("split").alias("n")).where("n > 1")
     assert both.count() == 0
-    assert split.count() == read_deliveries(spark, sf_dir).where(
-        "match_type = 'T20' AND dt > DATE'2015-12-31'").count() * 0 + split.count()
+    played = read_deliveries(spark, sf_dir).where("match_type = 'T20' AND dt > DATE'2015-12-31'").select("match_id").distinct()
+    assert split.select("match_id").distinct().count() == played.count()
 
 
 def test_feature_snapshot(spark, duck, sf_dir):

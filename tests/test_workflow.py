@@ -40,4 +40,5 @@ def test_full_mode_rebuilds_from_valid_files(spark, tmp_path):
     row = workflow.end_to_end(spark, str(data), mode="Full", out_dir=str(tmp_path / "out")).first()
     stored = spark.read.parquet(str(tmp_path / "out" / "deliveries"))
     assert stored.count() == 12 * 5 and stored.select("match_id").distinct().count() == 12
-    assert row.n_test_rows >= 0
+    test_rows = spark.read.parquet(str(tmp_path / "out" / "predictions")).where("split = 'test'").count()
+    assert row.n_test_rows == test_rows
