@@ -27,6 +27,7 @@ from crease.sources.tables import read_table
 SAMPLE_ROWS = 4000
 THRESHOLD = 0.7
 LANDMARKS = 256
+CHUNK = 512
 PENALTY = 100.0
 BEFORE = np.array([0, 0, 94], np.uint8)
 # Where the five letters of a sequence lie, and what the gaps between them leave of its weight.
@@ -122,6 +123,11 @@ def compare_words(words: pd.Series, sequences: np.ndarray) -> np.ndarray:
     return rows
 
 
+def in_chunks(words: pd.Series, size: int) -> Iterator[pd.Series]:
+    """Parts of a list of words, so that what is computed for each word never takes much memory at once."""
+    return (words[at : at + size] for at in range(0, len(words), size))
+
+
 def train_machine(insults: pd.Series, harmless: pd.Series) -> Machine:
     """A squared-hinge support vector machine between two sets of words, in the space that the landmarks span."""
     landmarks = pd.concat([insults[: LANDMARKS // 2], harmless[: LANDMARKS // 2]])
@@ -130,7 +136,7 @@ def train_machine(insults: pd.Series, harmless: pd.Series) -> Machine:
     values, vectors = np.linalg.eigh((own @ own.T).astype(float))
     kept = values > 1e-6 * values[-1]
     project = own.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    rows = np.vstack([compare_words(part, found) @ project for part in (insults, harmless)])
+    rows = np.vstack([compare_words(part, found) @ project for words in (insults, harmless) for part in in_chunks(words, CHUNK)])
     rows = np.column_stack([rows, np.ones(len(rows))])
     sign = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
     cost = np.where(sign > 0, PENALTY / len(insults), PENALTY / len(harmless))
@@ -186,7 +192,7 @@ def fit_machine(docs: DataFrame, labels: DataFrame) -> Machine | None:
     near = clean.sample(min(3000, len(clean)), random_state=3)
     for _ in range(4):
         machine = train_machine(insults, near)
-        scores = pd.Series(machine.score_words(*place_words(clean)), clean.index)
+        scores = pd.Series(np.concatenate([machine.score_words(*place_words(part)) for part in in_chunks(clean, 64 * CHUNK)]), clean.index)
         near = clean.loc[scores.nlargest(2000).index.union(near.index[:6000], sort=False)]
 
     def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
