@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.session import materialize
+
 RECORDS_PER_FILE = 2000
 RECORD_END = "\r\n\r\n"
+GZIP = b"\x1f\x8b"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 RECORD = {"record_id": pa.string(), "uri": pa.string(), "ip": pa.string(), "date": pa.string(), "http_header": pa.string(),
           "payload": pa.binary(), "payload_digest": pa.string()}
@@ -39,9 +42,7 @@ def split_http(block: bytes) -> tuple[str, bytes]:
 
 
 def parse_arc(path: str, data: bytes) -> Iterator[tuple]:
-    """The records of one ARC file of either version, plain or compressed; a file cut short ends with its last whole record."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+    """The records of one ARC file of either version; a file cut short ends with its last whole record."""
     at, fields = 0, []
     while (line_end := data.find(b"\n", at)) >= 0:
         line = data[at:line_end].decode("latin-1").strip()
@@ -93,10 +94,13 @@ def write_record(row: dict) -> bytes:
 
 
 def read_files(spark: SparkSession, path: str, parse: Callable[[str, bytes], Iterator[tuple]], fields: dict[str, pa.DataType]) -> DataFrame:
+    """What ``parse`` finds in each file of a folder; the files may be compressed with gzip."""
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"], strict=True):
-                rows = list(parse(name.as_py(), content.as_py()))
+                data = content.as_py()
+                rows = list(parse(name.as_py(), gzip.decompress(data) if data[:2] == GZIP else data))
                 columns = list(zip(*rows, strict=True)) or [[]] * len(fields)
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, fields.values(), strict=True)], list(fields))
 
@@ -115,15 +119,19 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def link_revisits(records: DataFrame, order: Column) -> DataFrame:
-    """Adds refers_to: the record of the same payload with the greatest ``order``, or null for that record itself."""
+    """Adds refers_to: the record of the same payload with the greatest ``order``, or null for that record itself.
+
+    The links are written first, so that Spark knows their size: where they are
+    few, it sends them to the records and no payload is shuffled.
+    """
     narrow = records.select("record_id", "payload_digest", order.alias("rank"))
     keepers = narrow.groupBy("payload_digest").agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("refers_to"))
     revisits = narrow.join(keepers, "payload_digest").where("record_id <> refers_to").select("record_id", "refers_to")
-    return records.join(revisits, "record_id", "left")
+    return records.join(materialize(revisits, "revisits"), "record_id", "left")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Writes records as WARC files of up to 2,000 records to a new folder."""
+    """Writes records as gzipped WARC files of up to 2,000 records to a new folder."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +139,7 @@ def write_warc(records: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array([write_record(row)], pa.binary())], ["record"])
 
     written = records.mapInArrow(write, "record binary").select(F.col("record").cast("string"))
-    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    written.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
 
 
 def convert_archives(spark: SparkSession, source: str, target: str, order: Column | None = None) -> None:
