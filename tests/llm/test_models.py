@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from crease.llm.archives import digest, parse_arc, parse_warc, write_record
+from crease.llm.archives import convert_archives, digest, parse_arc, parse_warc, read_warc, write_record
 from crease.llm.language_id import document_languages, identify_languages
 from crease.llm.quality_classifier import document_quality, score_quality
 from crease.llm.quality_rules import judge_documents
@@ -78,3 +79,17 @@ def test_archive_records_round_trip():
         kept, revisit = parse_warc("a.warc", warc)
         assert kept[5] == b"line\n\r\n\r\nWARC/1.0\r\n" and kept[7:] == ("response", None)
         assert revisit[5] is None and revisit[6] == digest(kept[5]) and revisit[7:] == ("revisit", first["record_id"])
+
+
+def test_archive_folder_is_converted(spark, tmp_path):
+    opening = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    (tmp_path / "arc").mkdir()
+    for name, pack, year in (("a.arc", bytes, 1999), ("b.arc.gz", gzip.compress, 2001)):
+        bodies = [b"", b"same in both", b"only in %d" % year]
+        records = b"".join(b"http://a.example/%d 1.2.3.4 %d0102030405 text/html %d\n%b\n" % (i, year, len(body), body) for i, body in enumerate(bodies))
+        (tmp_path / "arc" / name).write_bytes(pack(b"filedesc://a.arc 0.0.0.0 19990101000000 text/plain %d\n%b\n%b" % (len(opening), opening, records)))
+    convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    found = {(row.uri[-1], row.date[:4]): row for row in read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert {key for key, row in found.items() if row.record_type == "revisit"} == {("0", "1999"), ("1", "1999")}
+    assert all(found[i, "1999"].refers_to == found[i, "2001"].record_id for i in "01")
+    assert found["1", "2001"].payload == b"same in both" and found["2", "1999"].payload == b"only in 1999"
