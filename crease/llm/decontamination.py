@@ -2,8 +2,9 @@
 
 Texts become templates: numbers, names and units turn into placeholders of their
 kind. Runs of eight template words are joined by hash with those of the
-benchmark. Where the filled-in values differ, they must do so consistently: one
-value of the question always stands for the same value in the document.
+benchmark. Runs copied with their values always count. Where the filled-in
+values differ, they must do so consistently: one value of the question always
+stands for the same value in the document.
 """
 
 from __future__ import annotations
@@ -91,9 +92,8 @@ def list_templates(texts: DataFrame, key: str, wanted: Membership | None = None)
 
 
 def is_consistent(pairs: Column) -> Column:
-    """Whether each value of the question goes with one value of the document, and the other way round."""
-    kinds = [F.size(F.array_distinct(x)) for x in (pairs, F.transform(pairs, lambda p: p["asked"]), F.transform(pairs, lambda p: p["found"]))]
-    return (kinds[0] == kinds[1]) & (kinds[0] == kinds[2])
+    """Whether each value of the question goes with one value of the document; several may share one."""
+    return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -101,8 +101,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item counts
     as held from six windows on, 13 words in a row, or all its windows if it has
-    fewer. ``coverage`` is the share of the item's windows found; ``reworded``
-    tells that its values were changed. Items under eight words, null texts and
+    fewer. A window with its own values counts by itself, one with others only if
+    all such windows of the passage agree on them. ``coverage`` is the share of the
+    item's windows found; ``reworded`` tells that its values were changed. Items under eight words, null texts and
     rows without an id give nothing; repeated rows count once.
     """
     asked = list_templates(benchmark.where("item_id is not null"), "item_id").distinct()
@@ -110,13 +111,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = list_templates(docs.where("doc_id is not null"), "doc_id", collect_membership(asked.select("template")))
     pairs = F.filter(F.arrays_zip(F.col("asked_slots").alias("asked"), F.col("slots").alias("found")), lambda p: p["asked"] != 0)
     matches = (found.join(asked.select("item_id", "template", F.col("position").alias("asked_position"), F.col("slots").alias("asked_slots")), "template")
-               .select("doc_id", "item_id", "asked_position", (F.col("position") - F.col("asked_position")).alias("shift"), pairs.alias("pairs")))
-    runs = (matches.groupBy("doc_id", "item_id", "shift")
+               .select("doc_id", "item_id", "asked_position", (F.col("position") - F.col("asked_position")).alias("shift"), pairs.alias("pairs"))
+               .withColumn("changed", F.exists("pairs", lambda p: p["asked"] != p["found"])))
+    runs = (matches.groupBy("doc_id", "item_id", "shift", "changed")
             .agg(F.collect_set("asked_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-            .where(is_consistent(F.col("pairs"))))
+            .where(~F.col("changed") | is_consistent(F.col("pairs"))))
     held = runs.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("windows"),
-        F.max(F.exists("pairs", lambda p: p["asked"] != p["found"])).alias("reworded"))
+        F.size(F.array_distinct(F.flatten(F.collect_list("positions")))).alias("windows"), F.max("changed").alias("reworded"))
     return (held.join(sizes, "item_id").where(F.col("windows") >= F.least(F.lit(LEAST_WINDOWS), "item_windows"))
             .select("doc_id", "item_id", "windows", (F.col("windows") / F.col("item_windows")).alias("coverage"), "reworded"))
 
