@@ -3,8 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` has the columns of the
 documents table and ``sf_dir`` names the folder of tables, and works on all that
 the stage before it kept. Columns that a stage adds for itself stay out of its
-result, so extra columns of ``docs`` are dropped. Documents without an id cannot
-be judged by id and stay until packing.
+result, so extra columns of ``docs`` are dropped. Near duplicates and benchmark
+leaks are told apart by row, so documents may share an id or have none.
 """
 
 from __future__ import annotations
@@ -28,16 +28,32 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keep_good(docs.select(COLUMNS), fit_classifier(docs, read_table(spark, sf_dir, "labels")))
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, written once so that every later read sees the same keys."""
+    return materialize(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def by_row(numbered: DataFrame) -> DataFrame:
+    """Texts under their row's key, for operators that tell documents apart by doc_id."""
+    return numbered.select(F.col("row").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    others = group_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.select(COLUMNS).join(others, "doc_id", "left_anti")
+    """One row of each group of near duplicates: the one with the smallest id, or any of them where several have it."""
+    numbered = number_rows(docs)
+    groups = materialize(group_near_duplicates(by_row(numbered)).select(F.col("doc_id").alias("row"), "component_id"), "groups")
+    shared = groups.groupBy("component_id").agg(F.count("*").alias("rows")).where("rows > 1").select("component_id")
+    members = groups.join(shared, "component_id").join(numbered.select("row", "doc_id"), "row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    others = members.select("row").join(kept, "row", "left_anti")
+    return numbered.join(others, "row", "left_anti").select(COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
+    numbered = number_rows(docs)
+    leaks = find_leaks(by_row(numbered), read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("row")).distinct()
+    return numbered.join(leaks, "row", "left_anti").select(COLUMNS)
 
 
 def mask_found_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
