@@ -12,6 +12,7 @@ from crease.llm.archives import convert_archives, digest, parse_arc, parse_warc,
 from crease.llm.language_id import document_languages, identify_languages
 from crease.llm.quality_classifier import document_quality, score_quality
 from crease.llm.quality_rules import judge_documents
+from crease.llm.sampling import held_out
 from crease.llm.toxicity import document_toxicity, score_toxicity
 from crease.sources.tables import read_table
 
@@ -63,6 +64,14 @@ def test_rule_statistics(spark):
     assert [i for i in found if found[i].kept] == [8]
 
 
+def test_rules_on_held_out_documents(spark, sf_dir):
+    labels = read_table(spark, sf_dir, "labels").where("quality is not null").withColumn("held_out", held_out(3, 1))
+    judged = judge_documents(read_table(spark, sf_dir, "documents"), labels.where("not held_out"))
+    rows = judged.where("not base_failed").join(labels.where("held_out"), "doc_id").toPandas()
+    assert rows["kept"][rows["quality"] == 1].mean() > 0.95
+    assert rows["kept"][rows["quality"] == 0].mean() < 0.1
+
+
 def test_archive_records_round_trip():
     block = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\nline\n\r\n\r\nWARC/1.0\r\n"
     for fields, extra in ((b"URL IP-address Archive-date Content-type Archive-length", b""),
