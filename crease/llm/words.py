@@ -41,17 +41,21 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
+def cut_batch(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch so that the rows of each piece have about four megabytes by their ``sizes``; a larger row comes alone."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        limit = (ends[at - 1] if at else 0) + SLICE_BYTES
+        to = max(at + 1, int(np.searchsorted(ends, limit, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cuts batches so that the texts of each piece have about four megabytes; a longer text comes alone."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        at = 0
-        while at < batch.num_rows:
-            limit = (ends[at - 1] if at else 0) + SLICE_BYTES
-            to = max(at + 1, int(np.searchsorted(ends, limit, "right")))
-            yield batch.slice(at, to - at)
-            at = to
+        yield from cut_batch(batch, pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
 
 
 def read_texts(column: pa.Array, lower: bool = False) -> Texts:
