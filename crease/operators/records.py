@@ -9,12 +9,12 @@ BALL_KEYS = ["match_id", "innings_number", "over_number", "ball"]
 
 
 def keep_latest_copy(balls: DataFrame) -> DataFrame:
-    """Each match's rows of its latest day only, and each of its deliveries once.
+    """Each match's rows of its latest day only, and each of its deliveries once; a match without any day is kept.
 
     Both steps, and later aggregates by match, share one shuffle by match.
     """
     latest = F.max("dt").over(Window.partitionBy("match_id"))
-    return balls.withColumn("_latest", latest).where(F.col("dt") == F.col("_latest")).drop("_latest").dropDuplicates(BALL_KEYS)
+    return balls.withColumn("_latest", latest).where(F.col("dt").eqNullSafe(F.col("_latest"))).drop("_latest").dropDuplicates(BALL_KEYS)
 
 
 def repair_matches(stored: DataFrame, landed: DataFrame) -> DataFrame:

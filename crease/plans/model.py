@@ -128,7 +128,7 @@ def _squad_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.join(req, "request_id").withColumnRenamed("identifier", "player_id")
 
 
-def _squad_history(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
+def squad_history(spark: SparkSession, data_dir: str, pairs: DataFrame) -> DataFrame:
     """The role history of the requested players alone."""
     balls = feature_balls(spark, data_dir)
     wanted = materialize(pairs.select("player_id").distinct(), "squad_players")
@@ -148,7 +148,7 @@ def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
         roles = feature_roles(spark, data_dir)
         model, history = _trained(spark, data_dir, out_dir, roles)[0], ft.snapshot_history(None, roles)
     else:
-        model, history = mdl.load_trees(model_path), _squad_history(spark, data_dir, pairs)
+        model, history = mdl.load_trees(model_path), squad_history(spark, data_dir, pairs)
     snap = ft.feature_snapshot(pairs, history)
     scored = mdl.score_with_trees(model, snap, MODEL_INPUTS)
     rank = F.rank().over(Window.partitionBy("request_id").orderBy(F.col("prediction").desc())).cast("int")
@@ -158,7 +158,7 @@ def squad_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per squad request and named player with history: the 50 sums and 25 ratios as of the day."""
     pairs = _squad_pairs(spark, data_dir)
-    snap = ft.feature_snapshot(pairs, _squad_history(spark, data_dir, pairs))
+    snap = ft.feature_snapshot(pairs, squad_history(spark, data_dir, pairs))
     sums = [f"{stem}_{h}" for stem in ft.BATTING_STEMS + ft.BOWLING_STEMS for h in ft.HORIZONS] + ft.SNAPSHOT_EXTRAS
     ratios = [c for c in ft.MODEL_INPUTS if c != "is_male" and c not in sums]
     return snap.select("request_id", "player_id", "venue_name", "as_of", "is_male", *sums, *ratios)

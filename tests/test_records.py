@@ -42,3 +42,10 @@ def test_repair_keeps_one_copy_and_settles(spark, small_dir, tmp_path):
     assert spark_rows(once) == spark_rows(later)
     assert spark_rows(repair_matches(match.unionByName(later), match)) == spark_rows(match)
     assert spark_rows(repair_matches(once, match.limit(0))) == spark_rows(once)
+
+
+def test_a_match_without_a_date_stays(spark, small_dir):
+    stored = read_deliveries(spark, small_dir)
+    undated = stored.where(F.col("match_id") == stored.agg(F.min("match_id")).first()[0]).withColumn("dt", F.lit(None).cast("date"))
+    kept = repair_matches(undated.unionByName(undated), undated.limit(0))
+    assert spark_rows(kept) == spark_rows(undated.dropDuplicates(BALL_KEYS))
