@@ -29,7 +29,7 @@ def collect_membership(keys: DataFrame) -> Membership:
     """The bitmap of one column of 64-bit hashes: at most eight megabytes, however many keys there are."""
     key = F.col(keys.columns[0])
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(`{keys.columns[0]}`, 58) as int))")
-    found = keys.groupBy(key.bitwiseAND(F.lit(WORDS - 1)).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    found = keys.groupBy(key.bitwiseAND(F.lit(WORDS - 1)).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     words = np.zeros(WORDS, np.uint64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return Membership(words)
