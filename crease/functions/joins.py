@@ -1,8 +1,8 @@
-"""Join helpers: size-checked broadcast and null-safe keys."""
+"""Join helpers: size-checked broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count we ship to every executor as a broadcast side.
@@ -30,10 +30,3 @@ def broadcast_derived(df: DataFrame, name: str, max_rows: int = BROADCAST_MAX_RO
     from crease.session import materialize
     return broadcast_if_small(materialize(df, name), max_rows)
 
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition where NULL key values match each other."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond

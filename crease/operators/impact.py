@@ -1,10 +1,10 @@
 """A batter's impact relative to team-mates.
 
-For one batter the study filters that batter's balls and innings first, so
-every aggregate after the scan is small. Six grains are computed in one pass
-with grouping sets. For every batter at once, team-mate totals are the
-innings total minus the batter's own, which avoids pairing each batter with
-the balls of every team-mate.
+The balls are read once and summed up to a line per player and innings, about a
+hundredth of their rows. Everything else works on these lines. Six grains are
+computed in one pass with grouping sets. For every batter at once, team-mate
+totals are the innings total minus the batter's own, which avoids pairing each
+batter with every team-mate.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions.joins import broadcast_derived, broadcast_if_small, null_safe_on
+from crease.functions.joins import broadcast_if_small
 from crease.functions.ratios import ratio_min_one
 
 KEYS = ["season", "country", "year", "opponent"]
@@ -63,6 +63,23 @@ def study_balls(deliveries: DataFrame, city_country: DataFrame, venue_country: D
             .withColumn("opponent", F.col("bowler_team")))
 
 
+LINE = ["match_id", "innings_number", *KEYS]
+
+
+def innings_lines(balls: DataFrame) -> DataFrame:
+    """Per player and innings: runs and balls faced, and dismissals (``outs``), also those counted as wickets alone.
+
+    A player who was out without facing a ball has a line with no balls.
+    """
+    def part(player: str, runs: Column, balls: int, outs: int, wickets: Column) -> Column:
+        return F.struct(F.col(player).alias("player_id"), runs.alias("runs"), F.lit(balls).alias("balls"), F.lit(outs).alias("outs"), wickets.alias("wickets"))
+
+    none = F.lit(0).cast("bigint")
+    parts = F.array(part("batter_id", F.col("batter_runs"), 1, 0, none), part("wicket_player_id", none, 0, 1, F.col("is_wicket")))
+    return (balls.select(*LINE, F.inline(parts)).where("player_id is not null").groupBy(*LINE, "player_id")
+            .agg(*[F.sum(c).alias(c) for c in ("runs", "balls", "outs")], F.sum(F.when(F.col("wickets") == 1, 1).otherwise(0)).alias("wickets")))
+
+
 def format_slice(deliveries: DataFrame, player_id: str, match_type: str) -> DataFrame:
     """One player's balls faced (role 'faced') and dismissals (role 'dismissed') in a format."""
     balls = deliveries.where(F.lower(F.col("match_type")) == match_type.lower())
@@ -103,48 +120,33 @@ def _grouped(df: DataFrame, grains: dict[str, list[str]], aggs: list[Column]) ->
     return out.withColumn("grain", _grain_label(grains)).drop("_gid")
 
 
-def _batting_aggs() -> list[Column]:
-    return [F.sum("batter_runs").cast("bigint").alias("runs"), F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct("match_id").alias("matches"),
-            F.count_distinct("match_id", "innings_number").alias("innings")]
-
-
-def _breakdown(rows: DataFrame, outs: DataFrame, grains: dict[str, list[str]]) -> DataFrame:
-    totals = _grouped(rows, grains, _batting_aggs())
-    dismissals = _grouped(outs, grains, [F.count(F.lit(1)).alias("dismissals")])
-    on = null_safe_on(totals, dismissals, ["grain"] + KEYS)
-    joined = totals.join(dismissals, on, "left").select(totals["*"], dismissals["dismissals"])
-    return joined.select(
+def _breakdown(lines: DataFrame, dismissals: str, grains: dict[str, list[str]]) -> DataFrame:
+    """Batting measures of some lines; ``matches`` and ``innings`` count those with a ball faced."""
+    faced = F.col("balls") > 0
+    totals = _grouped(lines, grains, [
+        F.sum("runs").alias("runs"), F.sum("balls").alias("deliveries"), F.count_distinct(F.when(faced, F.col("match_id"))).alias("matches"),
+        F.count_distinct(F.when(faced, F.struct("match_id", "innings_number"))).alias("innings"), F.nullif(F.sum(dismissals), F.lit(0)).alias("dismissals")])
+    return totals.where("deliveries > 0").select(
         "grain", *KEYS, "runs", "deliveries", "matches", "innings", "dismissals",
         ratio_min_one(F.col("runs"), F.col("dismissals")).alias("average"),
         (100 * F.col("runs") / F.col("deliveries")).alias("strike_rate"))
 
 
-def player_innings(balls: DataFrame, player_id: str) -> DataFrame:
-    """(match, innings) pairs in which the player faced a ball."""
-    return balls.where(F.col("batter_id") == player_id).select("match_id", "innings_number").distinct()
+def in_player_innings(lines: DataFrame, player_id: str) -> DataFrame:
+    """The lines of innings in which the player faced a ball."""
+    innings = lines.where((F.col("player_id") == player_id) & (F.col("balls") > 0)).select("match_id", "innings_number").distinct()
+    return lines.join(broadcast_if_small(innings), ["match_id", "innings_number"], "left_semi")
 
 
-def player_breakdown(balls: DataFrame, player_id: str, grains=None,
-                     outs_in_player_innings: bool = False) -> DataFrame:
+def player_breakdown(lines: DataFrame, player_id: str, grains=None, outs_in_player_innings: bool = False) -> DataFrame:
     """The batter's runs, balls, matches, innings, dismissals, average and strike rate per grain."""
-    grains = grains_of(grains)
-    rows = balls.where(F.col("batter_id") == player_id)
-    outs = balls.where(F.col("wicket_player_id") == player_id)
-    if outs_in_player_innings:
-        outs = outs.join(broadcast_derived(player_innings(balls, player_id), "player_innings"),
-                         ["match_id", "innings_number"], "left_semi")
-    return _breakdown(rows, outs, grains)
+    own = in_player_innings(lines, player_id) if outs_in_player_innings else lines
+    return _breakdown(own.where(F.col("player_id") == player_id), "outs", grains_of(grains))
 
 
-def team_breakdown(balls: DataFrame, player_id: str, grains=None) -> DataFrame:
+def team_breakdown(lines: DataFrame, player_id: str, grains=None) -> DataFrame:
     """The same measures for team-mates, in the innings where the batter faced a ball."""
-    grains = grains_of(grains)
-    inn = broadcast_derived(player_innings(balls, player_id), "player_innings")
-    in_player_innings = balls.join(inn, ["match_id", "innings_number"], "left_semi")
-    rows = in_player_innings.where(F.col("batter_id") != player_id)
-    outs = in_player_innings.where((F.col("is_wicket") == 1) & (F.col("wicket_player_id") != player_id))
-    return _breakdown(rows, outs, grains)
+    return _breakdown(in_player_innings(lines, player_id).where(F.col("player_id") != player_id), "wickets", grains_of(grains))
 
 
 def _share(measure: str, k: float) -> Column:
@@ -168,12 +170,12 @@ def impact_factors(player: DataFrame, team: DataFrame, k: float = 7.5, how: str
         F.try_divide(F.col("strike_rate_player"), F.col("strike_rate_team")).alias("strike_rate_factor"))
 
 
-def impact_by_grain(balls: DataFrame, player_id: str, grains=None, k: float = 7.5,
+def impact_by_grain(lines: DataFrame, player_id: str, grains=None, k: float = 7.5,
                     how: str = "left", outs_in_player_innings: bool = False) -> DataFrame:
     """Impact rows of one batter at each grain."""
     grains = grains_of(grains)
-    return impact_factors(player_breakdown(balls, player_id, grains, outs_in_player_innings),
-                          team_breakdown(balls, player_id, grains), k, how)
+    return impact_factors(player_breakdown(lines, player_id, grains, outs_in_player_innings),
+                          team_breakdown(lines, player_id, grains), k, how)
 
 
 def region_segments(impact: DataFrame, home_country: str, sena: list[str] = SENA,
@@ -238,27 +240,20 @@ def impact_summary(segments: DataFrame, yearly: DataFrame, threshold: float = 0.
         (100 * F.sum("runs_team") / F.sum(F.coalesce("deliveries_team", F.lit(1)))).alias("strike_rate_team"))
 
 
-def all_players_impact(balls: DataFrame, k: float = 7.5) -> DataFrame:
-    """Yearly impact rows of every batter in ``balls`` at once.
+def all_players_impact(lines: DataFrame, k: float = 7.5) -> DataFrame:
+    """Yearly impact rows of every batter at once.
 
     Per (batter, match, innings, year) the batter's own runs and balls are
     subtracted from the innings totals of that year, and the innings' wickets
     of other players from its wicket count. Each join is keyed by innings, a
-    group bounded by the balls of one innings.
+    group bounded by the players of one innings.
     """
     inn = ["match_id", "innings_number"]
-    is_out = (F.col("is_wicket") == 1) & F.col("wicket_player_id").isNotNull()
-    own = (balls.groupBy("batter_id", *inn, "year")
-           .agg(F.sum("batter_runs").alias("own_runs"), F.count(F.lit(1)).alias("own_balls")))
-    totals = (balls.groupBy(*inn, "year")
-              .agg(F.sum("batter_runs").alias("inn_runs"), F.count(F.lit(1)).alias("inn_balls"),
-                   F.count_if(is_out).alias("inn_outs")))
-    own_outs = (balls.where(is_out).groupBy(F.col("wicket_player_id").alias("batter_id"), *inn, "year")
-                .agg(F.count(F.lit(1)).alias("own_outs")))
-    membership = own.select("batter_id", *inn).distinct()
-    team = (membership.join(totals, inn)
-            .join(own, ["batter_id", *inn, "year"], "left")
-            .join(own_outs, ["batter_id", *inn, "year"], "left")
+    own = lines.groupBy(F.col("player_id").alias("batter_id"), *inn, "year").agg(
+        F.sum("runs").alias("own_runs"), F.sum("balls").alias("own_balls"), F.sum("wickets").alias("own_outs"))
+    faced = own.where("own_balls > 0")
+    totals = lines.groupBy(*inn, "year").agg(F.sum("runs").alias("inn_runs"), F.sum("balls").alias("inn_balls"), F.sum("wickets").alias("inn_outs"))
+    team = (faced.select("batter_id", *inn).distinct().join(totals, inn).join(own, ["batter_id", *inn, "year"], "left")
             .select("batter_id", *inn, "year",
                     (F.col("inn_runs") - F.coalesce("own_runs", F.lit(0))).alias("tr"),
                     (F.col("inn_balls") - F.coalesce("own_balls", F.lit(0))).alias("tb"),
@@ -269,19 +264,15 @@ def all_players_impact(balls: DataFrame, k: float = 7.5) -> DataFrame:
                  .groupBy("batter_id", "year")
                  .agg(F.sum("tr").alias("runs"), F.sum("tb").alias("deliveries"),
                       F.count_if(F.col("ti") > 0).alias("matches"), F.sum("ti").alias("innings"),
-                      F.sum("tw").alias("tw"))
-                 .where(F.col("deliveries") > 0)
-                 .withColumn("dismissals", F.when(F.col("tw") > 0, F.col("tw")))
-                 .drop("tw"))
-    player_year = (own.groupBy("batter_id", "year", "match_id")
+                      F.nullif(F.sum("tw"), F.lit(0)).alias("dismissals"))
+                 .where(F.col("deliveries") > 0))
+    player_year = (faced.groupBy("batter_id", "year", "match_id")
                    .agg(F.sum("own_runs").alias("pr"), F.sum("own_balls").alias("pb"),
                         F.count(F.lit(1)).alias("pi"))
                    .groupBy("batter_id", "year")
                    .agg(F.sum("pr").alias("runs"), F.sum("pb").alias("deliveries"),
                         F.count(F.lit(1)).alias("matches"), F.sum("pi").alias("innings")))
-    outs_year = (balls.where(F.col("wicket_player_id").isNotNull())
-                 .groupBy(F.col("wicket_player_id").alias("batter_id"), "year")
-                 .agg(F.count(F.lit(1)).alias("dismissals")))
+    outs_year = lines.where("outs > 0").groupBy(F.col("player_id").alias("batter_id"), "year").agg(F.sum("outs").alias("dismissals"))
     player_year = player_year.join(outs_year, ["batter_id", "year"], "left")
 
     def finish(df: DataFrame, suffix: str) -> DataFrame:

@@ -6,29 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import impact as im
-from crease.session import job_folder, output_path
+from crease.session import job_folder, materialize, output_path
 from crease.sources.tables import read_back, read_deliveries, read_table, write_table
 
 DEFAULT_FORMAT = "test"
 DEFAULT_HOME = "India"
 
 
-def _balls(spark: SparkSession, data_dir: str, match_type: str) -> DataFrame:
-    return im.study_balls(read_deliveries(spark, data_dir), read_table(spark, data_dir, "city_country"),
-                          read_table(spark, data_dir, "venue_country"), match_type)
+def _lines(spark: SparkSession, data_dir: str, match_type: str) -> DataFrame:
+    """The study's line per player and innings, from one scan of the deliveries, written for the branches that read it."""
+    balls = im.study_balls(read_deliveries(spark, data_dir), read_table(spark, data_dir, "city_country"),
+                           read_table(spark, data_dir, "venue_country"), match_type)
+    return materialize(im.innings_lines(balls), "innings_lines")
 
 
-def default_player(spark: SparkSession, data_dir: str, match_type: str = DEFAULT_FORMAT) -> str:
+def default_player(lines: DataFrame) -> str:
     """The batter who faced the most balls in the format (ties by id), used when no batter is named."""
-    top = (read_deliveries(spark, data_dir).where(F.lower(F.col("match_type")) == match_type.lower())
-           .groupBy("batter_id").count().orderBy(F.col("count").desc(), F.col("batter_id")).first())
+    top = lines.groupBy("player_id").agg(F.sum("balls").alias("balls")).where("balls > 0").orderBy(F.desc("balls"), "player_id").first()
     if top is None:
-        raise ValueError(f"no balls of format {match_type!r}")
-    return top["batter_id"]
+        raise ValueError("no balls of this format")
+    return top["player_id"]
 
 
-def _player(spark, data_dir, player_id, match_type):
-    return player_id if player_id is not None else default_player(spark, data_dir, match_type)
+def _study(spark: SparkSession, data_dir: str, player_id: str | None, match_type: str) -> tuple[DataFrame, str]:
+    lines = _lines(spark, data_dir, match_type)
+    return lines, player_id if player_id is not None else default_player(lines)
 
 
 def with_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,36 +42,36 @@ def with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_slice(spark: SparkSession, data_dir: str, player_id: str | None = None,
                  match_type: str = DEFAULT_FORMAT) -> DataFrame:
     """One batter's balls faced and dismissals in a format."""
-    pid = _player(spark, data_dir, player_id, match_type)
+    pid = player_id if player_id is not None else default_player(_lines(spark, data_dir, match_type))
     return im.format_slice(read_deliveries(spark, data_dir), pid, match_type)
 
 
 def player_breakdown(spark: SparkSession, data_dir: str, player_id: str | None = None,
                      match_type: str = DEFAULT_FORMAT, keys=("season", "country", "opponent")) -> DataFrame:
     """A batter's batting measures in one format by chosen keys."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    return im.player_breakdown(_balls(spark, data_dir, match_type), pid, list(keys)).drop("grain")
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    return im.player_breakdown(lines, pid, list(keys)).drop("grain")
 
 
 def team_breakdown(spark: SparkSession, data_dir: str, player_id: str | None = None,
                    match_type: str = DEFAULT_FORMAT, keys=("season", "country", "opponent")) -> DataFrame:
     """Team-mates' batting measures in the innings where the batter faced a ball."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    return im.team_breakdown(_balls(spark, data_dir, match_type), pid, list(keys)).drop("grain")
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    return im.team_breakdown(lines, pid, list(keys)).drop("grain")
 
 
 def impact_by_grain(spark: SparkSession, data_dir: str, player_id: str | None = None,
                     match_type: str = DEFAULT_FORMAT, k: float = 7.5) -> DataFrame:
     """A batter's impact relative to team-mates at six grains (left join, all dismissals)."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    return im.impact_by_grain(_balls(spark, data_dir, match_type), pid, None, k)
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    return im.impact_by_grain(lines, pid, None, k)
 
 
 def impact_study_sql(spark: SparkSession, data_dir: str, player_id: str | None = None,
                      match_type: str = DEFAULT_FORMAT, k: float = 7.0) -> DataFrame:
     """The seven-batter variant: inner join and dismissals only from innings the batter faced."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    return im.impact_by_grain(_balls(spark, data_dir, match_type), pid, ["season_country_opponent"], k,
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    return im.impact_by_grain(lines, pid, ["season_country_opponent"], k,
                               how="inner", outs_in_player_innings=True)
 
 
@@ -77,8 +79,8 @@ def region_segments(spark: SparkSession, data_dir: str, player_id: str | None =
                     match_type: str = DEFAULT_FORMAT, home_country: str = DEFAULT_HOME,
                     k: float = 7.5) -> DataFrame:
     """Season-by-country impact rows split into Home, Away, SENA and Subcontinent."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    rows = im.impact_by_grain(_balls(spark, data_dir, match_type), pid, ["season_country"], k)
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    rows = im.impact_by_grain(lines, pid, ["season_country"], k)
     return im.region_segments(rows, home_country)
 
 
@@ -92,8 +94,8 @@ def impact_summary(spark: SparkSession, data_dir: str, player_id: str | None = N
                    match_type: str = DEFAULT_FORMAT, home_country: str = DEFAULT_HOME,
                    k: float = 7.5) -> DataFrame:
     """Summary numbers per segment over all groups and the last five."""
-    pid = _player(spark, data_dir, player_id, match_type)
-    rows = im.impact_by_grain(_balls(spark, data_dir, match_type), pid, ["season_country", "year"], k)
+    lines, pid = _study(spark, data_dir, player_id, match_type)
+    rows = im.impact_by_grain(lines, pid, ["season_country", "year"], k)
     segments = im.region_segments(rows.where(F.col("grain") == "season_country"), home_country)
     return im.impact_summary(segments, rows.where(F.col("grain") == "year"))
 
@@ -103,12 +105,11 @@ def impact_study(spark: SparkSession, data_dir: str, player_id: str | None = Non
                  out_dir: str | None = None) -> DataFrame:
     """The whole study for one batter: writes the six grain tables, four segments and the summary."""
     out_dir = job_folder(spark, "impact_study", out_dir)
-    pid = _player(spark, data_dir, player_id, match_type)
-    balls = _balls(spark, data_dir, match_type)
+    lines, pid = _study(spark, data_dir, player_id, match_type)
     # One write per family: the six grain tables are the grain partitions of one
     # table, the four segment tables the segment partitions of another.
     grains_path = output_path(spark, "impact_grains", out_dir)
-    grains = im.impact_by_grain(balls, pid, None, k)
+    grains = im.impact_by_grain(lines, pid, None, k)
     grains.write.mode("overwrite").partitionBy("grain").parquet(grains_path)
     rows = read_back(spark, grains_path, grains.schema)
     segments_path = output_path(spark, "impact_segments", out_dir)
@@ -123,7 +124,7 @@ def impact_study(spark: SparkSession, data_dir: str, player_id: str | None = Non
 def all_players_impact(spark: SparkSession, data_dir: str, match_type: str = DEFAULT_FORMAT,
                        k: float = 7.5) -> DataFrame:
     """Yearly impact rows of every batter in a format."""
-    return im.all_players_impact(_balls(spark, data_dir, match_type), k)
+    return im.all_players_impact(_lines(spark, data_dir, match_type), k)
 
 
 # Independent SQL (DuckDB dialect) stating what each job returns with its default parameters (format
