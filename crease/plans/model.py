@@ -36,22 +36,25 @@ def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ft.pre_match_features(None, feature_roles(spark, data_dir))
 
 
-def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     roles: DataFrame | None = None) -> DataFrame:
+def write_split(spark: SparkSession, features: DataFrame, out_dir: str | None) -> DataFrame:
+    """Writes the training and the test table in one pass, as the two folders of ``split_rows``; returns both with ``split``."""
+    rows = mdl.split_by_match(features)
+    path = output_path(spark, "split_rows", out_dir)
+    rows.write.mode("overwrite").partitionBy("split").parquet(path)
+    return read_back(spark, path, rows.schema)
+
+
+def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits the feature table by match; writes the training and test tables."""
     out_dir = job_folder(spark, "train_test_split", out_dir)
-    roles = feature_roles(spark, data_dir) if roles is None else roles
-    features = ft.player_feature_table(None, roles)
-    table = materialize(mdl.split_by_match(features), "split_features")
-    write_table(table.where(F.col("split") == "train").drop("split"), output_path(spark, "train_rows", out_dir))
-    write_table(table.where(F.col("split") == "test").drop("split"), output_path(spark, "test_rows", out_dir))
-    return table.select(*ID_COLUMNS, "split")
+    features = ft.player_feature_table(None, feature_roles(spark, data_dir))
+    return write_split(spark, features, out_dir).select(*ID_COLUMNS, "split")
 
 
 def _splits(spark: SparkSession, data_dir: str, out_dir: str | None, roles: DataFrame | None = None):
-    train_test_split(spark, data_dir, out_dir, roles)
-    return (read_back(spark, output_path(spark, "train_rows", out_dir)),
-            read_back(spark, output_path(spark, "test_rows", out_dir)))
+    roles = feature_roles(spark, data_dir) if roles is None else roles
+    rows = write_split(spark, ft.player_feature_table(None, roles), out_dir)
+    return tuple(rows.where(F.col("split") == part).drop("split") for part in ("train", "test"))
 
 
 def _trained(spark: SparkSession, data_dir: str, out_dir: str | None, roles: DataFrame | None = None):

@@ -11,10 +11,11 @@ from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators.scope import t20_scope
 from crease.plans import ingest
-from crease.plans.model import MODEL_INPUTS, evaluate_predictions
+from crease.plans.model import MODEL_INPUTS, evaluate_predictions, write_split
+from crease.plans.stages import rows_per_day
 from crease.operators.stages import role_rows
-from crease.session import cut_lineage, job_folder, materialize, output_path
-from crease.sources.tables import read_back, read_table, table_path, write_by_date, write_table
+from crease.session import job_folder, materialize, output_path
+from crease.sources.tables import read_back, read_table, table_path, write_by_date
 
 
 def end_to_end(spark: SparkSession, data_dir: str, mode: str = "incremental", out_dir: str | None = None) -> DataFrame:
@@ -36,16 +37,14 @@ def end_to_end(spark: SparkSession, data_dir: str, mode: str = "incremental", ou
         deliveries = ingest.stored_deliveries(spark, [base, target])
     features_path = output_path(spark, "player_feature_table", out_dir)
     roles = materialize(role_rows(t20_scope(deliveries)), "roles")
-    write_by_date(ft.player_feature_table(None, roles), features_path)
-    table = mdl.split_by_match(read_back(spark, features_path))
-    train_path, test_path = output_path(spark, "train_rows", out_dir), output_path(spark, "test_rows", out_dir)
-    write_table(table.where(F.col("split") == "train"), train_path)
-    write_table(table.where(F.col("split") == "test"), test_path)
-    train, test = read_back(spark, train_path), read_back(spark, test_path)
-    fitted = mdl.fit_trees(cut_lineage(train), MODEL_INPUTS)
+    per_day = rows_per_day(roles)
+    write_by_date(ft.player_feature_table(None, roles), features_path, rows_per_day=per_day)
+    rows = write_split(spark, read_back(spark, features_path), out_dir)
+    fitted = mdl.fit_trees(rows.where(F.col("split") == "train"), MODEL_INPUTS)
     model = mdl.save_and_reload_trees(fitted, output_path(spark, "points_model", out_dir))
-    scored = mdl.score_with_trees(model, train.unionByName(test), MODEL_INPUTS)
+    scored = mdl.score_with_trees(model, rows, MODEL_INPUTS)
     predictions = output_path(spark, "predictions", out_dir)
-    write_by_date(scored.select("player_id", "match_id", "dt", "split", "fantasy_points", "prediction"), predictions)
+    write_by_date(scored.select("player_id", "match_id", "dt", "split", "fantasy_points", "prediction"), predictions,
+                  rows_per_day=per_day)
     test_scored = read_back(spark, predictions).where(F.col("split") == "test")
     return evaluate_predictions(test_scored)

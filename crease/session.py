@@ -115,12 +115,3 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and continue from it.
-
-    Used between the stages of long jobs so that a lost executor recomputes
-    from the checkpoint rather than from the raw scan.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)

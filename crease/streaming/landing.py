@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.sources import matches as mf
-from crease.sources.tables import DELIVERIES_SCHEMA, DELIVERY_COLUMNS, path_exists, read_back, write_table
+from crease.sources.tables import (DELIVERIES_SCHEMA, DELIVERY_COLUMNS, ROWS_PER_WRITE_TASK, path_exists, read_back, write_by_date,
+                                   write_table)
 
 BATCH_COLUMN = "batch_id"
 
@@ -58,11 +59,14 @@ def build_known_ids(spark: SparkSession, stored_paths: list[str], index_path: st
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, index_path: str,
-                  work: str) -> None:
-    """Validates one micro-batch and writes its unseen matches under its own batch folder."""
+                  work: str, rows_per_task: int = ROWS_PER_WRITE_TASK) -> None:
+    """Validates one micro-batch and writes its unseen matches under its own batch folder.
+
+    A day with more deliveries than ``rows_per_task`` is written by several tasks.
+    """
     parsed = mf.parse_files(batch)
     report_path = f"{work}/validation/{BATCH_COLUMN}={batch_id}"
-    parsed.select("file_path", "match_id", "status", "reason", "landed_at").write.mode("overwrite").parquet(report_path)
+    parsed.select("file_path", "match_id", "status", "reason", "landed_at", "start_dt").write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     (report.where(F.col("status") == "invalid")
      .write.mode("overwrite").parquet(f"{work}/quarantine/{BATCH_COLUMN}={batch_id}"))
@@ -74,9 +78,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target:
                    .where(F.col(BATCH_COLUMN) < batch_id).select("match_id"))
         seen = seen.unionByName(earlier)
     fresh = rows.join(seen.distinct(), "match_id", "left_anti").select(*DELIVERY_COLUMNS)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = f"{target}/{BATCH_COLUMN}={batch_id}"
-    fresh.repartition(n, "dt").write.mode("overwrite").partitionBy("dt").parquet(out)
+    write_by_date(fresh, out, rows_per_day=mf.deliveries_per_day(report), rows_per_task=rows_per_task)
     (spark.read.schema("match_id string").parquet(out).distinct()
      .write.mode("overwrite").parquet(f"{appended_index}/{BATCH_COLUMN}={batch_id}"))
 

@@ -32,7 +32,7 @@ def write_tables(spark, folder, small_dir, balls=None, files=None):
 def test_training_again_gives_the_same_predictions(spark, small_dir, tmp_path, saved):
     folder, first = saved
     assert spark_rows(model.train_model(spark, small_dir, str(tmp_path))) == first
-    test_rows = spark.read.parquet(f"{folder}/test_rows").select(*model.ID_COLUMNS)
+    test_rows = spark.read.parquet(f"{folder}/split_rows/split=test").select(*model.ID_COLUMNS)
     assert sorted(map(tuple, test_rows.collect())) == sorted((r[0], r[1], r[2]) for r in first[1])
 
 

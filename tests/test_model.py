@@ -158,8 +158,7 @@ def test_batch_predict_laws(spark, sf_dir, tmp_path):
     assert first.count() == first.select("player_id", "match_id", "dt").distinct().count()
     assert {r.split for r in first.select("split").distinct().collect()} == {"train", "test"}
     model = mdl.GBTRegressionModel.load(str(tmp_path / "a" / "points_model"))
-    table = spark.read.parquet(str(tmp_path / "a" / "train_rows")).unionByName(
-        spark.read.parquet(str(tmp_path / "a" / "test_rows")))
+    table = spark.read.parquet(str(tmp_path / "a" / "split_rows"))
     doubled = table.unionByName(table)
     scored = mdl.score_with_trees(model, doubled, jobs.MODEL_INPUTS)
     per_key = scored.groupBy("player_id", "match_id", "dt").agg(F.count_distinct("prediction").alias("n"))

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from crease.plans import audit, impact, leaderboards, lookback, ranking, stages
+from crease.session import materialize
 
 # Job, and the most shuffles its physical plan may hold (adaptive execution off, so
 # the plan is the one Catalyst chose up front).
@@ -52,3 +53,11 @@ def test_scans_prune_columns_and_push_filters(spark, sf_dir, static_plans):
     columns = scan.group(1).split(",")
     assert len(columns) <= 13, columns
     assert "GreaterThan(dt,2015-12-31)" in scan.group(2) and "EqualTo(match_type,T20)" in scan.group(2)
+
+
+@pytest.mark.parametrize("job", [impact.impact_by_grain, impact.impact_summary, impact.all_players_impact], ids=lambda job: job.__name__)
+def test_impact_reads_the_deliveries_once(spark, sf_dir, static_plans, monkeypatch, job):
+    written = []
+    monkeypatch.setattr(impact, "materialize", lambda df, name: written.append(_plan(df)) or materialize(df, name))
+    plans = [_plan(job(spark, sf_dir)), *written]
+    assert sum(len(re.findall(r"FileScan parquet \[[^\]]*batter_runs", plan)) for plan in plans) == 1

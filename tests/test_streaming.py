@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
 import duckdb
 
 from crease.plans import streaming as jobs
+from crease.sources import matches as mf
 from crease.sources.tables import table_path
 from crease.streaming import landing
 from tests import plain_ingest as ref
@@ -83,3 +85,18 @@ def test_stream_from_raw_files(spark, tmp_path):
     assert spark.read.parquet(work + "/quarantine").count() == 1
     landing.run_landing_stream(spark, landing.landing_file_stream(spark, str(folder)), [], target, ckpt, work)
     assert landing.appended_rows(spark, target).count() == 10
+
+
+def test_a_heavy_day_is_written_by_several_tasks(spark, tmp_path):
+    from tests.test_ingest import HAND_MADE
+    # Made up for the test: twenty copies of one match, all landed on its day, and one match of another day.
+    other = json.loads(json.dumps(HAND_MADE))
+    other["info"]["dates"] = ["2021-05-05"]
+    rows = [(f"landing/{i}.json", json.dumps(HAND_MADE), dt.datetime(2021, 12, 1)) for i in range(20)]
+    batch = spark.createDataFrame([*rows, ("landing/99.json", json.dumps(other), dt.datetime(2021, 12, 1))], mf.LANDING_SCHEMA)
+    index, target = str(tmp_path / "index"), tmp_path / "out"
+    landing.build_known_ids(spark, [], index)
+    landing.process_batch(spark, batch, 0, str(target), index, str(tmp_path / "work"), rows_per_task=10_000)
+    files = sorted(len(list(day.glob("*.parquet"))) for day in (target / "batch_id=0").glob("dt=*"))
+    assert files[0] == 1 and files[1] > 1
+    assert landing.appended_rows(spark, str(target)).count() == 21 * 5
