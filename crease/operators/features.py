@@ -14,6 +14,7 @@ from crease.functions.ratios import ratio_or_numerator
 from crease.functions.scoring import fantasy_points_of_row
 from crease.operators import stages
 from crease.operators.points import FIELDING, player_match_measures
+from crease.operators.rolling import with_rolling_sums
 
 HORIZONS = stages.ALL_HORIZONS
 BATTING_STEMS = list(stages.BATTING_MEASURES.values())
@@ -23,6 +24,7 @@ MODEL_STEMS = (BATTING_STEMS + ["batting_avg", "batting_sr"] + BOWLING_STEMS
                + ["bowling_avg", "bowling_sr", "bowling_eco"])
 MODEL_INPUTS = ["is_male"] + [f"{stem}_{h}" for stem in MODEL_STEMS for h in HORIZONS]
 
+MEASURE_STEMS = {**stages.BATTING_MEASURES, **stages.BOWLING_MEASURES}
 KEYS = ["player_id", "match_id", "dt", "venue_name", "is_male"]
 NAMES = ["batter_name", "bowler_name", "wicket_fielder_name"]
 
@@ -41,25 +43,20 @@ def _stat_columns() -> tuple[list[str], list[str], list[str]]:
 def player_feature_table(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """One row per (player, match, day) with every role's statistics and the points label.
 
-    The role stages are stacked and merged by one aggregation; a role's
-    columns come from that role's rows only, so ``max`` picks them up. The
-    ground comes from the batting or bowling row (a fielding-only row has
-    none). After scoring, numeric NULLs become 0.
+    The three roles are merged into one narrow row per match first, and all
+    windows run over these rows, dealt by player once. Statistics of a role
+    that the player did not have in the match are 0. A player who only fielded
+    has no ground.
     """
-    bat_cols, bowl_cols, field_cols = _stat_columns()
     roles = stages.role_rows(balls) if roles is None else roles
-    bat = stages.batter_match_stage(balls, roles)
-    bowl = stages.bowler_match_stage(balls, roles)
-    field = stages.fielder_match_stage(balls, roles)
-    stacked = (bat.unionByName(bowl, allowMissingColumns=True)
-               .unionByName(field, allowMissingColumns=True))
-    stats = bat_cols + bowl_cols + field_cols
-    merged = stacked.groupBy("player_id", "match_id", "dt").agg(
-        F.max("venue_name").alias("venue_name"), F.max("is_male").alias("is_male"),
-        *[F.max(c).alias(c) for c in NAMES], *[F.max(c).alias(c) for c in stats])
-    scored = merged.withColumn("fantasy_points", fantasy_points_of_row())
-    filled = scored.na.fill(0, subset=stats + ["fantasy_points"])
-    return filled.select(*KEYS, *NAMES, *stats, "fantasy_points")
+    rows = player_match_measures(balls, roles, names=True).withColumn("fantasy_points", fantasy_points_of_row())
+    measures = {**MEASURE_STEMS, "fielding_wicket_sum": "fielding_wicket_sum"}
+    rolled = (with_rolling_sums(rows, "player_id", measures, stages.HORIZONS, stages.VENUE_HORIZON)
+              .withColumns({**stages.batting_ratio_columns(), **stages.bowling_ratio_columns()}))
+    taken = zip(("balls_faced", "deliveries", "fielding_wicket_sum"), _stat_columns(), strict=True)
+    stats = [F.coalesce(F.when(F.col(role).isNotNull(), F.col(c)), F.lit(0)).alias(c) for role, columns in taken for c in columns]
+    ground = F.when(F.coalesce("balls_faced", "deliveries").isNotNull(), F.col("venue_name")).alias("venue_name")
+    return rolled.select(*[ground if c == "venue_name" else c for c in KEYS], *NAMES, *stats, F.coalesce("fantasy_points", F.lit(0)).alias("fantasy_points"))
 
 
 def _pre_match_ratios() -> dict[str, Column]:
@@ -73,9 +70,6 @@ def _pre_match_ratios() -> dict[str, Column]:
     return out
 
 
-MEASURE_STEMS = {**stages.BATTING_MEASURES, **stages.BOWLING_MEASURES}
-
-
 def match_rows(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
     """Per (player, match, day): ground and gender of the match, all role measures and points."""
     rows = player_match_measures(balls, roles)

@@ -20,24 +20,28 @@ MEASURES = BATTING + BOWLING + FIELDING
 KEY = ["player_id", "match_id", "dt"]
 
 
-def player_match_measures(balls: DataFrame, roles: DataFrame | None = None) -> DataFrame:
+NAMES = {"bat_name": "batter_name", "bowl_name": "bowler_name", "field_name": "wicket_fielder_name"}
+
+
+def player_match_measures(balls: DataFrame, roles: DataFrame | None = None, names: bool = False) -> DataFrame:
     """One row per (player, match, day) that batted, bowled or was named as a fielder.
 
     The role aggregate already holds every role's columns, so one further
     aggregation merges them; a role the player did not have gives NULL
-    measures. The match's ground and gender come along.
+    measures. The match's ground and gender come along, and with ``names`` the
+    player's name in each role.
     """
-    roles = role_rows(balls, names=False) if roles is None else roles
+    roles = role_rows(balls, names=names) if roles is None else roles
     sums = ["bat_runs", "bat_balls", "bat_out", "bat_four", "bat_six", "bowl_runs", "bowl_balls",
             "bowl_wickets", "bowl_maidens", "field_records", "fielding"]
     g = roles.groupBy(*KEY).agg(F.max("venue_name").alias("venue_name"), F.max("is_male").alias("is_male"),
-                                *[F.sum(c).alias(c) for c in sums])
+                                *[F.max(c).alias(name) for c, name in NAMES.items() if names], *[F.sum(c).alias(c) for c in sums])
     bat, bowl, field = F.col("bat_balls") > 0, F.col("bowl_balls") > 0, F.col("field_records") > 0
 
     def only(cond, col: str, name: str):
         return F.when(cond, F.col(col)).cast("bigint").alias(name)
 
-    return g.select(*KEY, "venue_name", "is_male",
+    return g.select(*KEY, "venue_name", "is_male", *[name for name in NAMES.values() if names],
                     only(bat, "bat_runs", "batter_run_sum"), only(bat, "bat_balls", "balls_faced"),
                     only(bat, "bat_out", "dismissals"), only(bat, "bat_four", "boundary_count"),
                     only(bat, "bat_six", "six_count"),

@@ -34,12 +34,15 @@ def with_rolling_sums(df: DataFrame, player_col: str, measures: dict[str, str],
                       venue_horizon: int | None = None, venue_col: str = "venue_name") -> DataFrame:
     """Adds trailing sums per player, and optionally per (player, venue).
 
-    Rows are dealt by player once. Those of one day (and venue) are set aside
-    while the windows run over their sums, and unfolded again afterwards.
+    Rows are dealt by player once, to the session's number of shuffle partitions:
+    windows take long for the few bytes they read, so adaptive execution would
+    leave them to too few tasks. Rows of one day (and venue) are set aside while
+    the windows run over their sums, and unfolded again afterwards.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [player_col, "dt"] + ([venue_col] if venue_horizon is not None else [])
     rest = [c for c in df.columns if c not in keys]
-    daily = df.repartition(player_col).groupBy(*keys).agg(
+    daily = df.repartition(parts, player_col).groupBy(*keys).agg(
         F.collect_list(F.struct(*rest)).alias("_rows"), *[F.sum(src).alias(src) for src in measures])
     order = F.unix_date("dt")
     spans = [(f"_{n}D", Window.partitionBy(player_col).orderBy(order).rangeBetween(-n, 0)) for n in horizons]
