@@ -89,22 +89,33 @@ def read_rows(docs: DataFrame) -> np.ndarray:
     return np.array(found["row"].tolist())
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good text among unlabelled text, from the scores of both.
+
+    Whatever the score asked for, unlabelled text reaches it at least as often as
+    its good part alone does. So the least ratio of the two rates bounds the share
+    from above, and comes close to it where hardly any bad text scores as high.
+    """
+    cuts = np.quantile(good, np.linspace(0.1, 0.9, 17))
+    return float(np.clip(min((unlabelled >= cut).mean() / (good >= cut).mean() for cut in cuts), 0.01, 0.99))
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Classifier | None:
-    """Learns from ``labels`` (doc_id, quality); None without a good document among them.
+    """Learns from the good documents that ``labels`` (doc_id, quality) name; None without one.
 
-    Takes about 10,000 good and 10,000 unlabelled documents at most. ``prior``,
-    the share of good text among unlabelled, is estimated from all labels unless
-    it is given.
+    Takes about 10,000 good documents at most, and as many of all ``docs``, whose
+    labels it never reads, as unlabelled text. ``prior``, the share of good text
+    among all, is estimated unless it is given.
     """
     good = sample_classes(labels.where("quality = 1"), "quality", SAMPLE_ROWS).select("doc_id").distinct()
-    counts = labels.agg(F.count("quality"), F.sum("quality")).first()
-    trusted = docs.join(F.broadcast(good), "doc_id")
-    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
-    unlabelled = docs.where(F.col("doc_id").isNotNull() & draw(share)).join(labels.select("doc_id"), "doc_id", "left_anti")
-    trusted, unlabelled = read_rows(trusted), read_rows(unlabelled)
-    if not len(trusted) or not len(unlabelled):
+    trusted = read_rows(docs.join(F.broadcast(good), "doc_id"))
+    if not len(trusted):
         return None
-    return Classifier(trusted, unlabelled, prior or (counts[1] + 1) / (counts[0] + 2))
+    unlabelled = read_rows(docs.where(F.col("doc_id").isNotNull() & draw(min(1.0, SAMPLE_ROWS / max(docs.count(), 1)))))
+    if prior is None:
+        first = Classifier(trusted, unlabelled, 0.5)
+        prior = estimate_prior(first.score(trusted), first.score(unlabelled))
+    return Classifier(trusted, unlabelled, prior)
 
 
 def score_quality(docs: DataFrame, classifier: Classifier | None) -> DataFrame:

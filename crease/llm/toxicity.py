@@ -1,18 +1,22 @@
-"""Toxicity by a support vector machine on a string kernel.
-
-The kernel compares two words by the letter sequences they share, also where
-single letters were put in or left out between them. Landmarks, the words that
-labelled documents tie most closely to toxic text and the harmless words nearest
-to them, span the space the machine is trained in (Nystroem's method). As the
-kernel is a sum over sequences, the trained machine folds into one weight for
-each sequence, so scoring a word never compares it with the landmarks. A
-document's score follows from its three worst words.
+"""Toxicity by a support vector machine on a gap-weighted string kernel.
+
+The kernel compares two words by the sequences of five letters that they share,
+wherever other letters stand between them: every letter put in lowers a sequence's
+weight. Signs within a word, repeated letters and spaces between single letters
+are taken out beforehand, so they change nothing.
+
+Landmarks, the words that labelled documents tie most closely to toxic text and the
+harmless words nearest to them, span the space the machine is trained in
+(Nystroem's method). As the kernel is a sum over sequences, the trained machine
+folds into one weight for each sequence, so scoring a word never compares it
+with the landmarks. A document's score follows from its three worst words.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.sampling import held_out, sample_classes
-from crease.llm.words import MULTIPLIER, distinct_words, gather_spans, read_texts, slices, split_words
+from crease.llm.words import MULTIPLIER, Texts, Words, distinct_words, gather_spans, read_texts, slices, split_words
 from crease.sources.tables import read_table
 
 SAMPLE_ROWS = 4000
@@ -29,29 +33,53 @@ THRESHOLD = 0.7
 LANDMARKS = 256
 CHUNK = 512
 PENALTY = 100.0
-BEFORE = np.array([0, 0, 94], np.uint8)
-# Where the five letters of a sequence lie, and what the gaps between them leave of its weight.
-SHAPES = [((0, 1, 2, 3, 4), 1.0), ((0, 1, 2, 3, 5), 0.6), ((0, 1, 2, 4, 5), 0.6), ((0, 1, 3, 4, 5), 0.6), ((0, 2, 3, 4, 5), 0.6),
-          ((0, 1, 3, 5, 7), 0.5), ((0, 2, 4, 6, 8), 0.5)]
+LETTERS, SPAN, DECAY = 5, 8, 0.8
+SHORT_WORD = 2  # Runs of words of so many letters are read as one word.
+LONGEST_LANDMARK = 64
+BEFORE = np.array([94], np.uint8)
+# Where the letters of a sequence may lie within the span, and what the gaps leave of its weight.
+SHAPES = [((0, *rest), DECAY ** (rest[-1] + 1 - LETTERS)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
 SLOTS = 1 << 20
 
-
-def list_sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each shape: a hash of the sequence at every letter, the word it belongs to, and its weight.
-
-    A word begins with a mark of its own; two zeros before it keep sequences
-    from running on from one word into the next. A letter beyond ASCII counts as
-    its last bytes only, so that most are one letter long.
+# Letters and digits; of a letter beyond ASCII its last bytes, so that most are one letter long.
+IS_LETTER = np.zeros(256, bool)
+IS_LETTER[[*range(48, 58), *range(97, 123), *range(128, 192)]] = True
+
+
+def read_letters(column: pa.Array) -> tuple[Texts, Words]:
+    """The words of some texts without signs and repeated letters; runs of very short words are one."""
+    texts = read_texts(column, lower=True)
+    words = split_words(texts)
+    at = np.flatnonzero(IS_LETTER[texts.data[: int(texts.offsets[-1])]])
+    word = np.searchsorted(words.starts, at, "right") - 1
+    text = np.repeat(np.arange(len(column)), np.diff(words.offsets))
+    short = np.bincount(word, minlength=len(text)) <= SHORT_WORD
+    joins = np.append(False, short[1:] & short[:-1] & (text[1:] == text[:-1]))[: len(text)]
+    unit = np.cumsum(~joins)[word]
+    letters = texts.data[at]
+    new = np.append(True, (letters[1:] != letters[:-1]) | (unit[1:] != unit[:-1]))[: len(at)]
+    letters, unit, text = letters[new], unit[new], text[word[new]]
+    starts = np.flatnonzero(np.diff(unit, prepend=-1))
+    offsets = np.searchsorted(text, np.arange(len(column) + 1))
+    return (Texts(np.append(letters, np.zeros(8, np.uint8)), offsets),
+            Words(starts, np.append(starts[1:], len(letters))[: len(starts)], np.searchsorted(starts, offsets)))
+
+
+def list_sequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, shapes: list = SHAPES) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """For each shape: the sequences of a list of words as numbers, the word each belongs to, and their weight.
+
+    A mark before the first letter counts as a letter.
     """
     letters, offsets = gather_spans(data, starts, ends, BEFORE)
     word = np.repeat(np.arange(len(starts)), np.diff(offsets))
-    kept = letters < 0xC0
-    letters, word = np.append(letters[kept], np.zeros(8, np.uint8)).astype(np.uint64), word[kept]
-    for places, weight in SHAPES:
-        total = np.zeros(len(word), np.uint64)
-        for place in places:
-            total = total * np.uint64(256) + letters[place : place + len(word)]
-        yield total, word, weight
+    letters = np.append(letters, np.zeros(SPAN, np.uint8)).astype(np.uint64)
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(word))
+    for places, weight in shapes:
+        at = np.flatnonzero(left > places[-1])
+        total = letters[at]
+        for place in places[1:]:
+            total = total << np.uint64(8) | letters[at + place]
+        yield total, word[at], weight
 
 
 class Machine:
@@ -80,8 +108,7 @@ class Machine:
 
     def find_worst(self, column: pa.Array) -> np.ndarray:
         """The scores of the three worst words of each text, highest first; a missing or harmless word counts -1."""
-        texts = read_texts(column, lower=True)
-        words = split_words(texts)
+        texts, words = read_letters(column)
         first, which = distinct_words(texts, words)
         scores = self.score_words(texts.data, words.starts[first], words.ends[first])[which]
         near = np.flatnonzero(scores > -1)
@@ -109,12 +136,12 @@ class Machine:
 
 
 def place_words(words: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    texts = read_texts(pa.array(words, pa.string()))
+    texts = read_texts(pa.array(words, pa.binary()).cast(pa.large_binary()).view(pa.large_string()))
     return texts.data, texts.offsets[:-1], texts.offsets[1:]
 
 
 def compare_words(words: pd.Series, sequences: np.ndarray) -> np.ndarray:
-    """How much each word has of each of these sequences."""
+    """How much each word has of each of these sequences, with gaps and without."""
     rows = np.zeros((len(words), len(sequences)), np.float32)
     for found, word, weight in list_sequences(*place_words(words)):
         at = np.minimum(np.searchsorted(sequences, found), len(sequences) - 1)
@@ -131,7 +158,7 @@ def in_chunks(words: pd.Series, size: int) -> Iterator[pd.Series]:
 def train_machine(insults: pd.Series, harmless: pd.Series) -> Machine:
     """A squared-hinge support vector machine between two sets of words, in the space that the landmarks span."""
     landmarks = pd.concat([insults[: LANDMARKS // 2], harmless[: LANDMARKS // 2]])
-    found = np.unique(np.concatenate([s[s >> np.uint64(24) > 0] for s, _, _ in list_sequences(*place_words(landmarks))]))
+    found = np.unique(next(list_sequences(*place_words(landmarks), SHAPES[:1]))[0])
     own = compare_words(landmarks, found)
     values, vectors = np.linalg.eigh((own @ own.T).astype(float))
     kept = values > 1e-6 * values[-1]
@@ -153,16 +180,23 @@ def train_machine(insults: pd.Series, harmless: pd.Series) -> Machine:
 
 
 def count_words(docs: DataFrame) -> pd.DataFrame:
-    """Every word of a bounded sample of labelled documents, with how many toxic and other documents hold it."""
+    """How many toxic and other documents of a bounded labelled sample hold each word; words of a single document are left out."""
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                found = sorted({word.lower() for word in (text or "").split()})
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array([toxic] * len(found), pa.int32())], ["word", "toxic"])
-
-    return (docs.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(words, "word string, toxic int")
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).toPandas().sort_values("word", ignore_index=True))
+            texts, words = read_letters(batch["text"])
+            first, which = distinct_words(texts, words)
+            text = np.repeat(np.arange(batch.num_rows), np.diff(words.offsets))
+            held = np.unique(which * batch.num_rows + text)
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[held % batch.num_rows]
+            counts = [np.bincount(held // batch.num_rows, part, len(first)).astype(np.int64) for part in (toxic, 1 - toxic)]
+            short = np.flatnonzero(words.ends[first] - words.starts[first] <= LONGEST_LANDMARK)
+            found = [texts.data[words.starts[i] : words.ends[i]].tobytes() for i in first[short]]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), *[pa.array(c[short]) for c in counts]], ["word", "toxic", "other"])
+
+    return (docs.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "word binary, toxic long, other long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where("toxic + other > 1")
+            .toArrow().to_pandas().sort_values("word", ignore_index=True))
 
 
 def choose_insults(counts: pd.DataFrame, share: float) -> pd.Series:

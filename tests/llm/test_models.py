@@ -5,15 +5,21 @@ from __future__ import annotations
 import gzip
 import re
 from collections import Counter
+from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from crease.llm import toxicity
 from crease.llm.archives import convert_archives, digest, parse_arc, parse_warc, read_warc, write_record
 from crease.llm.language_id import document_languages, identify_languages
-from crease.llm.quality_classifier import document_quality, score_quality
+from crease.llm.quality_classifier import THRESHOLD, describe, document_quality, fit_classifier, score_quality
 from crease.llm.quality_rules import judge_documents
 from crease.llm.sampling import held_out
-from crease.llm.toxicity import document_toxicity, score_toxicity
+from crease.llm.toxicity import document_toxicity, fit_machine, score_toxicity
 from crease.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,6 +40,65 @@ def test_toxicity_on_held_out_documents(spark, sf_dir):
     assert rows["predicted"][rows["toxic"] == 0].mean() < 0.02
 
 
+@pytest.mark.parametrize("labels", ["good only", "every document"])
+def test_quality_without_bad_labels_or_unlabelled_text(spark, sf_dir, labels):
+    docs, known = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    learnt = known.where(~held_out(5, 0))
+    if labels == "good only":
+        classifier = fit_classifier(docs.where(~held_out(5, 0)), learnt.where("quality = 1"))
+    else:
+        classifier = fit_classifier(docs.join(learnt.select("doc_id"), "doc_id"), learnt)
+    rows = docs.join(known.where(held_out(5, 0)), "doc_id").toPandas()
+    kept = classifier.score(describe(pa.array(rows["text"], pa.string()))) >= THRESHOLD
+    assert (~kept[rows["quality"] == 0]).mean() >= 0.9 and kept[rows["quality"] == 1].mean() > 0.95
+
+
+def weigh_plainly(word, sequence):
+    """A sequence's weight in a word from all ways to pick its letters within the span."""
+    letters = "^" + word
+    return sum(toxicity.DECAY ** (at[-1] - at[0] + 1 - len(sequence)) for at in combinations(range(len(letters)), len(sequence))
+               if at[-1] - at[0] < toxicity.SPAN and "".join(letters[i] for i in at) == sequence)
+
+
+def test_kernel_weighs_gaps():
+    # Made-up words, with letters put in and left out.
+    words = ["blockhead", "bloxckhead", "bxlxoxckhead", "blokhed", "head", "bl", "abcabcabc"]
+    sequences = ["^bloc", "block", "lockh", "khead", "abcab"]
+    numbers = np.array([int.from_bytes(s.encode(), "big") for s in sequences], np.uint64)
+    order = np.argsort(numbers)
+    found = toxicity.compare_words(pd.Series([w.encode() for w in words]), numbers[order])
+    assert found == pytest.approx(np.array([[weigh_plainly(w, sequences[i]) for i in order] for w in words]), rel=1e-5)
+
+
+def test_altered_insults_are_found(spark, sf_dir):
+    docs, known = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    machine = fit_machine(docs.where(~held_out(3, 1)), known.where(~held_out(3, 1)))
+    texts = docs.where(held_out(3, 1)).join(known.where("toxic = 1"), "doc_id").toPandas()["text"]
+
+    def caught(alter):
+        """How many documents are found when every word that the machine minds is written otherwise."""
+        found = 0
+        for text in texts:
+            words = re.split(r"(\W+)", text)
+            scores = machine.score_words(*toxicity.place_words(pd.Series([re.sub(r"(.)\1", r"\1", w.lower()).encode() for w in words])))
+            changed = "".join(alter(w) if score > 0 else w for w, score in zip(words, scores, strict=True))
+            found += machine.score(pa.array([changed]))[0] >= toxicity.THRESHOLD
+        return found
+
+    plain = caught(lambda w: w)
+    assert plain > 0.7 * len(texts)
+    for alter in (lambda w: w[:2] + "-" + w[2:], lambda w: w[:2] + "--" + w[2:4] + "*" + w[4:], " ".join, "-".join, lambda w: w[:3] + w[2] * 3 + w[3:],
+                  lambda w: w[:3] + "x" + w[3:]):
+        assert caught(alter) >= 0.8 * plain
+
+
+def test_odd_texts_have_letters_of_their_own():
+    texts, words = toxicity.read_letters(pa.array([None, "", " - ", "a b", "c", "x  -  y z long", "ÄÄ", "end"], pa.string()))
+    found = [texts.data[a:b].tobytes() for a, b in zip(words.starts, words.ends, strict=True)]
+    assert found[:5] == [b"ab", b"c", b"xyz", b"long", b"\x84"] and found[-1] == b"end"
+    assert np.diff(words.offsets).tolist() == [0, 0, 0, 1, 1, 2, 1, 1]
+
+
 def test_language_on_held_out_documents(spark, sf_dir):
     found = document_languages(spark, sf_dir).where("held_out").join(read_table(spark, sf_dir, "documents"), "doc_id").toPandas()
     assert (found["lang"] == found["lang_pred"]).mean() > 0.97
