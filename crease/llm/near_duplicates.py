@@ -8,9 +8,12 @@ reaches a threshold; a group is everything reachable by links.
    each are drawn from the set; two sets at the threshold of 0.8 share none with
    a chance of (1 - 0.8^4)^50 < 4e-12.
 2. Sets that share a key meet in a tile, named by the smallest node that holds
-   the key and by a band of set sizes. Large tiles are cut into blocks that meet
-   pair by pair, so no task ever holds more than two blocks.
-3. Within a tile, hashed bitmaps bound every overlap from above; only pairs that
+   the key and by a band of set sizes. A large tile is cut into blocks, and sets
+   meet within their block first. Then one set of each group found so far stands
+   for it, which joins the groups of a cluster of copies. Only what still isn't
+   connected with a tile's largest group meets all its blocks. So the work grows
+   in proportion to a cluster, and no task ever holds more than two blocks.
+3. Where sets meet, hashed bitmaps bound every overlap from above; only pairs that
    may still reach the threshold, and are not connected yet, have their sorted
    arrays intersected exactly.
 4. Groups grow over all tiles by alternating star contractions, in Spark.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import connect
@@ -102,17 +105,17 @@ def draw_bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
 def link_tile(table: pa.Table, percent: int) -> pa.Table:
     """Connected sets of a tile, each with the smallest node it is connected with here.
 
-    Sets of the same block have met in that block's own tile, so a tile of two
-    blocks compares only across them.
+    Sets of the same ``known`` group count as connected. Where there are two
+    sides, only sets of different sides are compared.
     """
     table = table.sort_by("n_shingles")
-    nodes, blocks = table["node"].to_numpy(), table["block"].to_numpy()
+    nodes, sides = table["node"].to_numpy(), table["side"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
     sizes = np.array([len(s) for s in sets])
-    two_blocks = blocks[0] != blocks[-1] or len(np.unique(blocks)) > 1
+    two_sides = sides.min() != sides.max()
     bits = 1 << int(np.clip(8 * sizes[-1], 512, 32768) - 1).bit_length()
     bitmaps = np.array([draw_bitmap(s, bits) for s in sets])
-    labels = np.arange(len(sets))
+    labels = np.unique(table["known"].to_numpy(), return_inverse=True)[1]
     for i, size in enumerate(sizes):
         stop = int(np.searchsorted(sizes * percent, size * 100, "right"))
         if stop <= i + 1:
@@ -121,8 +124,8 @@ def link_tile(table: pa.Table, percent: int) -> pa.Table:
         both = sizes[i + 1 : stop] + size
         overlap = (both - differing) // 2
         possible = 100 * overlap >= percent * (both - overlap)
-        if two_blocks:
-            possible &= blocks[i + 1 : stop] != blocks[i]
+        if two_sides:
+            possible &= sides[i + 1 : stop] != sides[i]
         others = np.flatnonzero(possible) + i + 1
         while len(others := others[labels[others] != labels[i]]):
             j, others = others[0], others[1:]
@@ -135,20 +138,57 @@ def link_tile(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
 
 
+TILE = ["hub", "band"]
+
+
+def deal(key: str, blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(key)), blocks)
+
+
 def find_tiles(signed: DataFrame) -> DataFrame:
-    """Which sets meet where: node, n_shingles and the tile's hub, band and pair of blocks."""
+    """Which sets share a tile: node, n_shingles, the tile's hub and band, and the set's block of all its blocks."""
     postings = signed.select("node", "n_shingles", F.explode("keys").alias("key"))
     shared = (postings.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top"))
               .where("hub < top").select("key", "hub"))
     bands = F.array_distinct(F.array(F.floor(F.log2("n_shingles")), F.floor(F.log2(F.col("n_shingles") * 1.25))))
     members = materialize(postings.join(shared, "key").select("node", "n_shingles", "hub").distinct()
                           .withColumn("band", F.explode(bands)), "members")
-    blocks = (members.groupBy("hub", "band").agg(F.count("*").alias("rows")).where("rows > 1")
-              .select("hub", "band", F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return (members.join(blocks, ["hub", "band"])
-            .select("node", "n_shingles", "hub", "band", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other"))
+    blocks = (members.groupBy(*TILE).agg(F.count("*").alias("rows")).where("rows > 1")
+              .select(*TILE, F.ceil(F.col("rows") / BLOCK_ROWS).alias("blocks")))
+    return members.join(blocks, TILE).withColumn("block", deal("block", F.col("blocks")))
+
+
+def link_sets(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """a, b: links between sets that meet (node, n_shingles, hub, band, block, other, side, known)."""
+    return materialize(met.join(sets, "node").groupBy(*TILE, "block", "other").applyInArrow(lambda t: link_tile(t, percent), "a long, b long"), "links")
+
+
+def label(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds ``known``, the group that each set belongs to by the links so far."""
+    roots = connect(links).select(F.col("member").alias("node"), "root")
+    return materialize(members.join(roots, "node", "left").withColumn("known", F.coalesce("root", "node")).drop("root"), "known")
+
+
+def link_tiles(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect all sets of a tile that are similar, directly or through others."""
+    none = F.lit(0).cast("long")
+    links = link_sets(tiles.select("node", "n_shingles", *TILE, "block", none.alias("other"), none.alias("side"), F.col("node").alias("known")), sets, percent)
+    crowded = tiles.where("blocks > 1")
+    if crowded.isEmpty():
+        return links
+    chosen = label(crowded, links).groupBy(*TILE, "known").agg(F.min(F.struct("node", "n_shingles")).alias("one")).select(*TILE, "known", "one.*")
+    sizes = chosen.groupBy(*TILE).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
+    links = links.unionByName(link_sets(chosen.join(sizes, TILE).select(
+        "node", "n_shingles", *TILE, deal("chosen", F.col("parts")).alias("block"), none.alias("other"), none.alias("side"), "known"), sets, percent))
+    members = label(crowded, links)
+    groups = members.groupBy(*TILE, "known").agg(F.count("*").alias("rows"))
+    largest = (groups.groupBy(*TILE).agg(F.max_by("known", F.struct("rows", "known")).alias("largest"), F.ceil((F.sum("rows") - F.max("rows")) / BLOCK_ROWS).alias("parts"))
+               .where("parts > 0"))
+    members = materialize(members.join(largest, TILE), "apart")
+    rest = members.where("known <> largest")
+    met = (members.withColumns({"side": none, "other": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))})
+           .unionByName(rest.withColumns({"side": none + 1, "other": deal("rest", F.col("parts")), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})))
+    return links.unionByName(link_sets(met.select("node", "n_shingles", *TILE, "block", "other", "side", "known"), sets, percent))
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -164,11 +204,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     signed = materialize(docs.mapInArrow(lambda b: sign(b, width), "doc_id long, n_shingles long, node long, keys array<long>"), "shingles")
     tiles = materialize(find_tiles(signed), "tiles")
     wanted = collect_membership(tiles.select("node"))
-    sets = (docs.select("doc_id", "text").mapInArrow(lambda b: extract_sets(b, width, wanted), "node long, shingles binary")
-            .groupBy("node").agg(F.first("shingles").alias("shingles")))
-    links = materialize(tiles.join(sets, "node").groupBy("hub", "band", "low", "high")
-                        .applyInArrow(lambda t: link_tile(t, percent), "a long, b long"), "links")
-    roots = connect(links)
+    sets = materialize(docs.mapInArrow(lambda b: extract_sets(b, width, wanted), "node long, shingles binary")
+                       .groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
+    roots = connect(link_tiles(tiles, sets, percent))
     rooted = (signed.select("doc_id", "n_shingles", "node").join(roots.withColumnRenamed("member", "node"), "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("rows")).where("rows > 1")
