@@ -59,6 +59,14 @@ CONTEXT = {
     "phone": "phone|call|mobile|tel|fax", "iban": "iban|account|bank|konto|compte|cuenta", "ssn": "ssn|social security|tax",
 }
 CONTEXT_CHARS, CONTEXT_BONUS, LEAST_SCORE = 40, 0.3, 0.5
+PIECE_CHARS = 1000
+
+
+def read_piece(pieces: Column, start: Column, size: Column) -> Column:
+    """Up to ``size`` characters of a text given in pieces, from ``start`` on; no more than a piece holds."""
+    k = F.floor(start / PIECE_CHARS).cast("int")
+    two = F.concat(*[F.coalesce(F.get(pieces, k + i), F.lit("")) for i in (0, 1)])
+    return F.substring(two, start - k * PIECE_CHARS + 1, size)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -69,12 +77,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     numbers are returned from a score of 0.5. A null text counts as empty, other
     columns are ignored, and repeated rows each keep a row.
     """
-    text = F.coalesce("text", F.lit(""))
     base = [rule.kind for rule in BASE_RULES]
 
-    def score(span: Column) -> Column:
+    def score(pieces: Column, span: Column) -> Column:
         before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.lower(F.concat(F.substring(text, before + 1, span["start"] - before), F.lit(" "), F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))))
+        near = F.lower(F.concat(read_piece(pieces, before, span["start"] - before), F.lit(" "), read_piece(pieces, span["end"], F.lit(CONTEXT_CHARS))))
         alone, bonus = F.lit(0.0), F.lit(0.0)
         for kind, words in CONTEXT.items():
             alone = F.when(span["kind"] == kind, F.lit(CONFIDENCE[kind])).otherwise(alone)
@@ -82,7 +89,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.least(alone + bonus, F.lit(1.0))
 
     found = add_spans(docs.select("doc_id", "text"), BASE_RULES + ADDED_RULES)
-    scored = found.withColumn("spans", F.transform("spans", lambda span: span.withField("score", score(span))))
+    # Spark counts characters from a text's start to find a place in it; in short pieces that takes no time.
+    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+    scored = found.withColumn("spans", F.get(F.transform(F.array(pieces), lambda pieces: F.transform("spans", lambda span: span.withField("score", score(pieces, span)))), 0))
     return scored.select("doc_id", F.filter("spans", lambda s: s["kind"].isin(*base) | (s["score"] >= LEAST_SCORE)).alias("spans"))
 
 

@@ -28,10 +28,14 @@ ADDED_RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", lambda found: F.lit(True), "eyJ"),
 )
 RULES = BASE_RULES + ADDED_RULES
-VERSION = hashlib.sha256("\n".join(f"{rule.kind} {rule.pattern}" for rule in RULES).encode()).hexdigest()[:16]
 LEDGER = f"blob string, spans {SPANS}, rules string"
 
 
+def version_rules() -> str:
+    """Names the rules as they are now: their kinds, patterns and versions."""
+    return hashlib.sha256("\n".join(f"{rule.kind} {rule.version} {rule.pattern}" for rule in RULES).encode()).hexdigest()[:16]
+
+
 def address(text: str = "text") -> Column:
     """The content address of a text; a null one counts as empty."""
     return F.sha2(F.coalesce(text, F.lit("")), 256)
@@ -43,12 +47,12 @@ def scan_blobs(docs: DataFrame, ledger: str) -> DataFrame:
     ``ledger`` is a folder that all executors reach; the first scan makes it and
     later ones add to it. It may hold texts of other tables as well.
     """
-    spark = docs.sparkSession
+    spark, version = docs.sparkSession, version_rules()
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
-    known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == VERSION)
+    known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version)
     unseen = docs.select(address().alias("blob"), "text").groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left_anti")
-    add_spans(unseen, RULES).select("blob", "spans", F.lit(VERSION).alias("rules")).write.mode("append").parquet(ledger)
-    found = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == VERSION) & (F.size("spans") > 0))
+    add_spans(unseen, RULES).select("blob", "spans", F.lit(version).alias("rules")).write.mode("append").parquet(ledger)
+    found = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0))
     return found.dropDuplicates(["blob"]).select("blob", "spans")
 
 
@@ -70,7 +74,11 @@ def mask_secrets(docs: DataFrame, ledger: str, mask: str = "[secret]") -> DataFr
     return joined.withColumns({"text": text, "masked": F.col("spans").isNotNull()}).drop("blob", "spans")
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, digest and positions of the secrets in every document."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Counts, digest and positions of the secrets in every document.
+
+    With the ``ledger`` of an earlier run, only texts that are new since, or
+    that older rules scanned, are read through.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return summarise_spans(scan_secrets(docs, job_folder(spark, "secret_ledger")), [rule.kind for rule in BASE_RULES])
+    return summarise_spans(scan_secrets(docs, ledger or job_folder(spark, "secret_ledger")), [rule.kind for rule in BASE_RULES])

@@ -2,7 +2,8 @@
 
 Positions count code points from 0; ends are exclusive. Spark returns what a
 pattern matches and what lies between the matches, but no positions; the lengths
-of both, added up in turn, give them.
+of both, added up in turn, give them. They are added up in chunks, because Spark
+copies an array whenever one more value joins it.
 """
 
 from __future__ import annotations
@@ -13,16 +14,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+CHUNK = 128
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,found:string>>"
 
 
 class Rule(NamedTuple):
-    """What to look for. ``hint`` is a string that every match contains, where there is one."""
+    """What to look for. ``hint`` is a string that every match contains, where there is one.
+
+    ``version`` goes up whenever ``confirm`` changes what it accepts.
+    """
 
     kind: str
     pattern: str
     confirm: Callable[[Column], Column]
     hint: str | None = None
+    version: int = 1
 
 
 def find_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -37,8 +43,20 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"), part["found"].alias("found"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    placed = F.aggregate(F.filter(parts, lambda p: p["found"].isNotNull()),
-                         F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), place, lambda done: done["spans"])
+    def place_chunk(matches: Column, k: Column) -> Column:
+        return F.aggregate(F.slice(matches, k * CHUNK + 1, CHUNK), F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), place)
+
+    def shift(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda span: span.withField("start", span["start"] + by).withField("end", span["end"] + by))
+
+    def join_chunks(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, chunk: F.concat(done, F.array(F.element_at(done, -1) + chunk["at"])))
+        return F.flatten(F.zip_with(chunks, F.slice(begins, 1, F.size(chunks)), lambda chunk, begin: shift(chunk["spans"], begin)))
+
+    # An array of one lets later steps use a value without computing it anew.
+    chunks = F.transform(F.array(F.filter(parts, lambda p: p["found"].isNotNull())), lambda matches: F.transform(
+        F.sequence(F.lit(0), (F.size(matches) / CHUNK).cast("int")), lambda k: place_chunk(matches, k)))
+    placed = F.get(F.transform(chunks, join_chunks), 0)
     present = F.contains(text, F.lit(rule.hint)) if rule.hint else text.rlike(rule.pattern)
     return F.when(present, F.filter(placed, lambda span: rule.confirm(span["found"]))).otherwise(F.array().cast(SPANS))
 
