@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import broadcast_if_small
+from crease.operators import explain
 from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators import people as ppl
@@ -110,6 +111,17 @@ def feature_importances(spark: SparkSession, data_dir: str, out_dir: str | None
     return df.withColumn("rank", F.rank().over(Window.orderBy(F.col("importance").desc())).cast("int"))
 
 
+def prediction_explanations(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Each test row's prediction as a base and what every input added or took away, by the model saved at ``model_path`` if given."""
+    out_dir = job_folder(spark, "prediction_explanations", out_dir)
+    if model_path is None:
+        model, _, test = _trained(spark, data_dir, out_dir)
+    else:
+        model, (_, test) = mdl.load_trees(model_path), _splits(spark, data_dir, out_dir)
+    scored = mdl.score_with_trees(model, test, MODEL_INPUTS).select(*ID_COLUMNS, "prediction", *MODEL_INPUTS)
+    return explain.explain_predictions(model, scored, MODEL_INPUTS)
+
+
 def pre_match_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trains and scores the points model on leakage-free pre-match features."""
     out_dir = job_folder(spark, "pre_match_model", out_dir)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import records
+from crease.operators import chases, records
 from crease.operators.stages import role_rows
 from crease.plans.ingest import flatten_deliveries
 from crease.plans.stages import feature_balls
@@ -34,6 +34,11 @@ def career_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.career_records(read_deliveries(spark, data_dir))
 
 
+def win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely the chasing side is to win before every ball of each T20 chase."""
+    return chases.win_probability(read_deliveries(spark, data_dir))
+
+
 def venue_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ground plays in T20: first-innings totals, and how often chasing sides and toss winners win."""
     return records.venue_conditions(read_deliveries(spark, data_dir))
