@@ -2,7 +2,8 @@
 
 The pieces are those of a public tokenizer and stay as they are; each language
 learns how likely it uses each piece. The chance of a word is the sum over every
-way to spell it with pieces, found by one pass from its first to its last byte.
+way to spell it with pieces of the whole vocabulary, found by one pass from its
+first to its last byte.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,92 +20,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.sampling import held_out, sample_classes
-from crease.llm.words import LOW_BYTES, distinct_words, gather_spans, read_texts, slices, split_words
+from crease.llm.words import distinct_words, gather_spans, hash_spans, read_texts, slices, split_words
 from crease.sources.tables import read_table
 
 SAMPLE_ROWS = 500
-LONGEST_PIECE = 5
-LONGEST_WORD = 32
+GROUP_BYTES = 1 << 18
 ROUNDS = 4
 UNKNOWN = "und"
 BEFORE = np.array([32], np.uint8)
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """The pieces of up to five bytes in a file of Base64 pieces and ranks, as sorted numbers that also tell their lengths."""
+def read_pieces(path: str) -> list[bytes]:
+    """The pieces in a file of Base64 pieces and ranks."""
     with open(path, "rb") as lines:
-        pieces = [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
-    return np.unique(np.array([number(piece) for piece in pieces if len(piece) <= LONGEST_PIECE], np.uint64))
+        return [base64.b64decode(line.split()[0]) for line in lines if line.strip()]
 
 
-def number(piece: bytes) -> int:
-    return int.from_bytes(piece, "little") | len(piece) << 56
+class Lattice(NamedTuple):
+    """Every place in the words where a piece fits, by its first byte, the byte after it and its number.
+
+    ``free`` marks the places that no piece reaches across. Every way to cut a word
+    passes through them, so the stretches between them can be summed apart.
+    """
+
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
+    free: np.ndarray
+
+
+def sum_ways(lattice: Lattice, chances: np.ndarray, backward: bool = False) -> np.ndarray:
+    """For each place and language, the log of the summed chance of all ways there from the last free place before it.
+
+    With ``backward``, the ways onward to the next free place. Logs keep words of any
+    length from vanishing. ``chances`` holds the log chance of every fitting piece.
+    """
+    sources, targets = (lattice.ends, lattice.starts) if backward else (lattice.starts, lattice.ends)
+    stops = np.flatnonzero(lattice.free)
+    away = stops[np.searchsorted(stops, targets, "right")] - targets if backward else targets - stops[np.searchsorted(stops, targets) - 1]
+    order = np.lexsort((targets, away))
+    sums = np.zeros((len(lattice.free), chances.shape[1]))
+    for some in np.split(order, np.flatnonzero(np.diff(away[order])) + 1):
+        if len(some):
+            ways = np.where(lattice.free[sources[some], None], 0, sums[sources[some]]) + chances[some]
+            begins = np.flatnonzero(np.diff(targets[some], prepend=-1))
+            sums[targets[some[begins]]] = np.logaddexp.reduceat(ways, begins, axis=0)
+    return sums
 
 
 class Speller:
-    """How likely each language uses each piece; the last row stands for what is no piece."""
-
-    def __init__(self, pieces: np.ndarray, languages: list[str]) -> None:
-        self.pieces, self.languages = pieces, languages
-        self.chances = np.full((len(pieces) + 1, len(languages)), 1 / len(pieces))
-        self.chances[-1] = 0
-
-    def cut(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Words of one length at a time: which they are, and the piece that ends at each byte with each length."""
-        letters, offsets = gather_spans(data, starts, ends, BEFORE)
-        letters = np.append(letters, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(letters) - 7, "<u8", letters, strides=(1,))
-        found = np.empty((LONGEST_PIECE, len(eights)), np.int32)
-        for k in range(1, LONGEST_PIECE + 1):
-            keys = eights & LOW_BYTES[k] | np.uint64(k << 56)
-            at = np.minimum(np.searchsorted(self.pieces, keys), len(self.pieces) - 1)
-            found[k - 1] = np.where(self.pieces[at] == keys, at, len(self.pieces))
-        lengths = np.diff(offsets)
-        order = np.argsort(lengths, kind="stable")
-        sizes, begins = np.unique(lengths[order], return_index=True)
-        for size, some in zip(sizes, np.split(order, begins[1:]), strict=True):
-            if size <= LONGEST_WORD:
-                yield some, found[:, offsets[:-1][some][:, None] + np.arange(size)]
-
-    def walk(self, pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """The summed chance of every beginning of each word: one row more than bytes, by word and language."""
-        _, words, size = pieces.shape
-        sums = np.zeros((size + 1, words, chances.shape[1]))
-        sums[0] = 1
-        for end in range(1, size + 1):
-            for k in range(1, min(LONGEST_PIECE, end) + 1):
-                sums[end] += sums[end - k] * chances[pieces[k - 1, :, end - k]]
-        return sums
+    """How likely each language uses each piece, as logs. All single bytes are pieces, so every word can be spelt."""
+
+    def __init__(self, pieces: list[bytes], languages: list[str]) -> None:
+        pieces = sorted({*pieces, *(bytes([k]) for k in range(256))})
+        ends = np.cumsum([len(piece) for piece in pieces])
+        data = np.frombuffer(b"".join(pieces) + bytes(8), np.uint8)
+        self.lengths = np.unique(np.diff(ends, prepend=0))
+        self.hashes = np.sort(hash_spans(data, np.append(0, ends[:-1]), ends))
+        self.languages = languages
+        self.chances = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
+
+    def fit_pieces(self, letters: np.ndarray, offsets: np.ndarray) -> Lattice:
+        """Where the pieces fit in words that lie in a row."""
+        letters, size = np.append(letters, np.zeros(8, np.uint8)), int(offsets[-1])
+        left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(size)
+        found = []
+        for length in self.lengths:
+            starts = np.flatnonzero(left >= length)
+            hashes = hash_spans(letters, starts, starts + length)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            fits = self.hashes[at] == hashes
+            found.append((starts[fits], starts[fits] + length, at[fits]))
+        starts, ends, pieces = map(np.concatenate, zip(*found, strict=True))
+        across = np.bincount(starts + 1, minlength=size + 2) - np.bincount(ends, minlength=size + 2)
+        return Lattice(starts, ends, pieces, np.cumsum(across)[: size + 1] == 0)
 
     def learn(self, words: pd.DataFrame) -> None:
         """Refines the chances on words with a count for each language, by expectation and maximisation."""
         texts = read_texts(pa.array(words["word"], pa.string()))
-        counts = words[self.languages].to_numpy(float)
-        groups = list(self.cut(texts.data, *split_long(texts.offsets[:-1], texts.offsets[1:])[:2]))
-        counts = counts[split_long(texts.offsets[:-1], texts.offsets[1:])[2]]
+        letters, offsets = gather_spans(texts.data, texts.offsets[:-1], texts.offsets[1:], BEFORE)
+        lattice = self.fit_pieces(letters, offsets)
+        counts = words[self.languages].to_numpy(float)[np.searchsorted(offsets, lattice.starts, "right") - 1]
+        stops = np.flatnonzero(lattice.free)
+        stop = stops[np.searchsorted(stops, lattice.starts, "right")]
         for _ in range(ROUNDS):
-            used = np.zeros_like(self.chances)
-            for some, pieces in groups:
-                size = pieces.shape[2]
-                before = self.walk(pieces, self.chances)
-                after = np.zeros_like(before)
-                after[size] = counts[some] / np.maximum(before[size], 1e-300)
-                for start in range(size - 1, -1, -1):
-                    for k in range(1, min(LONGEST_PIECE, size - start) + 1):
-                        piece = pieces[k - 1, :, start]
-                        onward = self.chances[piece] * after[start + k]
-                        after[start] += onward
-                        np.add.at(used, piece, before[start] * onward)
-            used = used[:-1] + 0.01
-            self.chances[:-1] = used / used.sum(axis=0)
+            chances = self.chances[lattice.pieces]
+            before, after = sum_ways(lattice, chances), sum_ways(lattice, chances, backward=True)
+            whole = before[stop]
+            before[lattice.free] = after[lattice.free] = 0
+            shares = counts * np.exp(before[lattice.starts] + chances + after[lattice.ends] - whole)
+            used = np.column_stack([np.bincount(lattice.pieces, column, len(self.chances)) for column in shares.T]) + 0.01
+            self.chances = np.log(used / used.sum(axis=0))
 
     def score_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log chance of each word in each language."""
-        parts_start, parts_end, owner = split_long(starts, ends)
-        scores = np.zeros((len(parts_start), len(self.languages)))
-        for some, pieces in self.cut(data, parts_start, parts_end):
-            scores[some] = np.log(np.maximum(self.walk(pieces, self.chances)[-1], 1e-300))
-        return scores if len(parts_start) == len(starts) else np.column_stack([np.bincount(owner, column, len(starts)) for column in scores.T])
+        """The log chance of each word in each language; words are taken in groups of bounded size, a longer one alone."""
+        scores = [np.zeros((0, len(self.languages)))]
+        groups = np.cumsum(ends - starts) // GROUP_BYTES
+        for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1) if len(starts) else []:
+            letters, offsets = gather_spans(data, starts[some], ends[some], BEFORE)
+            lattice = self.fit_pieces(letters, offsets)
+            sums = sum_ways(lattice, self.chances[lattice.pieces])
+            scores.append(np.add.reduceat(np.where(lattice.free[1:, None], sums[1:], 0), offsets[:-1], axis=0))
+        return np.concatenate(scores)
 
     def identify(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its chance among all languages learnt."""
@@ -117,15 +135,6 @@ class Speller:
         return best, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
 
 
-def split_long(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cuts words into parts that the chances of a double can spell; and the word each part belongs to."""
-    most = LONGEST_WORD - 1
-    parts = np.maximum(-(-(ends - starts) // most), 1)
-    owner = np.repeat(np.arange(len(starts)), parts)
-    at = starts[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)) * most
-    return at, np.minimum(at + most, ends[owner]), owner
-
-
 def fit_speller(docs: DataFrame, vocabulary: str) -> Speller | None:
     """Learns from about 500 documents (doc_id, text, lang) of each language at most; None without any."""
     known = sample_classes(docs.select("doc_id", "text", "lang"), "lang", SAMPLE_ROWS)

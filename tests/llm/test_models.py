@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crease.llm import toxicity
 from crease.llm.archives import convert_archives, digest, parse_arc, parse_warc, read_warc, write_record
-from crease.llm.language_id import document_languages, identify_languages
+from crease.llm.language_id import Speller, document_languages, identify_languages
 from crease.llm.quality_classifier import THRESHOLD, describe, document_quality, fit_classifier, score_quality
 from crease.llm.quality_rules import judge_documents
 from crease.llm.sampling import held_out
@@ -104,6 +104,50 @@ def test_language_on_held_out_documents(spark, sf_dir):
     assert (found["lang"] == found["lang_pred"]).mean() > 0.97
 
 
+def all_cuts(word, pieces):
+    """Every way to spell a word with pieces."""
+    if not word:
+        yield []
+    for end in range(1, len(word) + 1):
+        if word[:end] in pieces:
+            yield from ([word[:end], *rest] for rest in all_cuts(word[end:], pieces))
+
+
+def test_spelling_sums_all_cuts():
+    """Chances before and after learning equal sums over listed cuts, also for whole-word pieces and words of any length."""
+    longer = [b" the", b"th", b"he", b"e", b"re", b"there", b" therefore", b"fore", b"aa", b"aaa", b"\xc3\xa9"]
+    pieces = sorted({*longer, *(bytes([k]) for k in range(256))})
+    words, counts = ["the", "there", "therefore", "aaaaaa", "x", "th\u00e9"], {"en": [5, 2, 1, 0, 1, 0], "fr": [0, 1, 0, 3, 0, 4]}
+    speller = Speller(longer, ["en", "fr"])
+    place = {piece: int(speller.fit_pieces(np.frombuffer(piece, np.uint8), np.array([0, len(piece)])).pieces[-1]) for piece in pieces}
+    chances = {piece: np.full(2, 1 / len(pieces)) for piece in pieces}
+
+    def chance(cut):
+        return np.prod([chances[piece] for piece in cut], axis=0)
+
+    def scores(texts):
+        data = "".join(texts).encode()
+        ends = np.cumsum([len(t.encode()) for t in texts])
+        return speller.score_words(np.frombuffer(data + bytes(8), np.uint8), np.append(0, ends[:-1]), ends)
+
+    assert np.allclose(np.exp(scores(words)), [sum(chance(cut) for cut in all_cuts(b" " + word.encode(), chances)) for word in words])
+    speller.learn(pd.DataFrame({"word": words, **counts}))
+    for _ in range(4):
+        used = {piece: np.full(2, 0.01) for piece in pieces}
+        for k, word in enumerate(words):
+            cuts = list(all_cuts(b" " + word.encode(), chances))
+            whole = sum(map(chance, cuts))
+            for cut in cuts:
+                for piece in cut:
+                    used[piece] = used[piece] + np.array([counts["en"][k], counts["fr"][k]]) * chance(cut) / whole
+        total = sum(used.values())
+        chances = {piece: value / total for piece, value in used.items()}
+    assert np.allclose(speller.chances[[place[piece] for piece in pieces]], np.log([chances[piece] for piece in pieces]))
+    assert np.allclose(np.exp(scores(words)), [sum(chance(cut) for cut in all_cuts(b" " + word.encode(), chances)) for word in words])
+    long = scores(["a" * 5000, "the" * 3000])
+    assert np.isfinite(long).all() and (long < -700).all()
+
+
 def test_without_anything_learnt(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 34"), (None, "word")], "doc_id long, text string")
     assert {row.lang_pred for row in identify_languages(docs, None).collect()} == {"und"}
