@@ -25,6 +25,7 @@ from crease.sources.tables import read_table
 
 SAMPLE_ROWS = 500
 GROUP_BYTES = 1 << 18
+LEADING_BITS = 20
 ROUNDS = 4
 UNKNOWN = "und"
 BEFORE = np.array([32], np.uint8)
@@ -58,14 +59,19 @@ def sum_ways(lattice: Lattice, chances: np.ndarray, backward: bool = False) -> n
     sources, targets = (lattice.ends, lattice.starts) if backward else (lattice.starts, lattice.ends)
     stops = np.flatnonzero(lattice.free)
     away = stops[np.searchsorted(stops, targets, "right")] - targets if backward else targets - stops[np.searchsorted(stops, targets) - 1]
-    order = np.lexsort((targets, away))
-    sums = np.zeros((len(lattice.free), chances.shape[1]))
-    for some in np.split(order, np.flatnonzero(np.diff(away[order])) + 1):
-        if len(some):
-            ways = np.where(lattice.free[sources[some], None], 0, sums[sources[some]]) + chances[some]
-            begins = np.flatnonzero(np.diff(targets[some], prepend=-1))
-            sums[targets[some[begins]]] = np.logaddexp.reduceat(ways, begins, axis=0)
-    return sums
+    order = np.argsort(away * len(lattice.free) + targets)
+    # What lies before a free place is summed apart, so ways set out from it with the zeros of a spare last row.
+    sources = np.where(lattice.free[sources], len(lattice.free), sources)[order]
+    targets, away, chances = targets[order], away[order], chances[order]
+    sums = np.zeros((len(lattice.free) + 1, chances.shape[1]))
+    begins = np.flatnonzero(np.diff(targets, prepend=-1))
+    steps = np.append(np.flatnonzero(np.diff(away[begins], prepend=-1)), len(begins))
+    edges = np.append(begins, len(targets))
+    for first, last in zip(steps[:-1], steps[1:], strict=True):
+        low, high = edges[first], edges[last]
+        ways = sums[sources[low:high]] + chances[low:high]
+        sums[targets[begins[first:last]]] = np.logaddexp.reduceat(ways, begins[first:last] - low, axis=0)
+    return sums[:-1]
 
 
 class Speller:
@@ -77,6 +83,8 @@ class Speller:
         data = np.frombuffer(b"".join(pieces) + bytes(8), np.uint8)
         self.lengths = np.unique(np.diff(ends, prepend=0))
         self.hashes = np.sort(hash_spans(data, np.append(0, ends[:-1]), ends))
+        self.leading = np.zeros(1 << LEADING_BITS, bool)
+        self.leading[self.hashes >> np.uint64(64 - LEADING_BITS)] = True
         self.languages = languages
         self.chances = np.full((len(pieces), len(languages)), -np.log(len(pieces)))
 
@@ -88,6 +96,9 @@ class Speller:
         for length in self.lengths:
             starts = np.flatnonzero(left >= length)
             hashes = hash_spans(letters, starts, starts + length)
+            # Most spans are no piece, which the first bits of their hashes tell without a search.
+            maybe = self.leading[hashes >> np.uint64(64 - LEADING_BITS)]
+            starts, hashes = starts[maybe], hashes[maybe]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             fits = self.hashes[at] == hashes
             found.append((starts[fits], starts[fits] + length, at[fits]))
