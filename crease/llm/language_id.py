@@ -24,7 +24,7 @@ from crease.llm.words import distinct_words, gather_spans, hash_spans, read_text
 from crease.sources.tables import read_table
 
 SAMPLE_ROWS = 500
-GROUP_BYTES = 1 << 18
+GROUP_BYTES = 1 << 16
 LEADING_BITS = 20
 ROUNDS = 4
 UNKNOWN = "und"
@@ -59,7 +59,7 @@ def sum_ways(lattice: Lattice, chances: np.ndarray, backward: bool = False) -> n
     sources, targets = (lattice.ends, lattice.starts) if backward else (lattice.starts, lattice.ends)
     stops = np.flatnonzero(lattice.free)
     away = stops[np.searchsorted(stops, targets, "right")] - targets if backward else targets - stops[np.searchsorted(stops, targets) - 1]
-    order = np.argsort(away * len(lattice.free) + targets)
+    order = np.argsort(away.astype(np.int64) * len(lattice.free) + targets)
     # What lies before a free place is summed apart, so ways set out from it with the zeros of a spare last row.
     sources = np.where(lattice.free[sources], len(lattice.free), sources)[order]
     targets, away, chances = targets[order], away[order], chances[order]
@@ -101,38 +101,44 @@ class Speller:
             starts, hashes = starts[maybe], hashes[maybe]
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             fits = self.hashes[at] == hashes
-            found.append((starts[fits], starts[fits] + length, at[fits]))
+            found.append([part[fits].astype(np.int32) for part in (starts, starts + length, at)])
         starts, ends, pieces = map(np.concatenate, zip(*found, strict=True))
         across = np.bincount(starts + 1, minlength=size + 2) - np.bincount(ends, minlength=size + 2)
         return Lattice(starts, ends, pieces, np.cumsum(across)[: size + 1] == 0)
 
+    def fit_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
+        """Words in groups of bounded size, a longer one alone: which they are, their offsets and where pieces fit."""
+        groups = np.cumsum(ends - starts) // GROUP_BYTES
+        for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1):
+            if len(some):
+                letters, offsets = gather_spans(data, starts[some], ends[some], BEFORE)
+                yield some, offsets, self.fit_pieces(letters, offsets)
+
     def learn(self, words: pd.DataFrame) -> None:
         """Refines the chances on words with a count for each language, by expectation and maximisation."""
         texts = read_texts(pa.array(words["word"], pa.string()))
-        letters, offsets = gather_spans(texts.data, texts.offsets[:-1], texts.offsets[1:], BEFORE)
-        lattice = self.fit_pieces(letters, offsets)
-        counts = words[self.languages].to_numpy(float)[np.searchsorted(offsets, lattice.starts, "right") - 1]
-        stops = np.flatnonzero(lattice.free)
-        stop = stops[np.searchsorted(stops, lattice.starts, "right")]
+        counts = words[self.languages].to_numpy(float)
+        groups = list(self.fit_words(texts.data, texts.offsets[:-1], texts.offsets[1:]))
         for _ in range(ROUNDS):
-            chances = self.chances[lattice.pieces]
-            before, after = sum_ways(lattice, chances), sum_ways(lattice, chances, backward=True)
-            whole = before[stop]
-            before[lattice.free] = after[lattice.free] = 0
-            shares = counts * np.exp(before[lattice.starts] + chances + after[lattice.ends] - whole)
-            used = np.column_stack([np.bincount(lattice.pieces, column, len(self.chances)) for column in shares.T]) + 0.01
+            used = np.full_like(self.chances, 0.01)
+            for some, offsets, lattice in groups:
+                chances = self.chances[lattice.pieces]
+                before, after = sum_ways(lattice, chances), sum_ways(lattice, chances, backward=True)
+                stops = np.flatnonzero(lattice.free)
+                whole = before[stops[np.searchsorted(stops, lattice.starts, "right")]]
+                before[lattice.free] = after[lattice.free] = 0
+                shares = np.exp(before[lattice.starts] + chances + after[lattice.ends] - whole)
+                shares *= counts[some[np.searchsorted(offsets, lattice.starts, "right") - 1]]
+                used += np.column_stack([np.bincount(lattice.pieces, column, len(used)) for column in shares.T])
             self.chances = np.log(used / used.sum(axis=0))
 
     def score_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The log chance of each word in each language; words are taken in groups of bounded size, a longer one alone."""
-        scores = [np.zeros((0, len(self.languages)))]
-        groups = np.cumsum(ends - starts) // GROUP_BYTES
-        for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1) if len(starts) else []:
-            letters, offsets = gather_spans(data, starts[some], ends[some], BEFORE)
-            lattice = self.fit_pieces(letters, offsets)
+        """The log chance of each word in each language."""
+        scores = np.zeros((len(starts), len(self.languages)))
+        for some, offsets, lattice in self.fit_words(data, starts, ends):
             sums = sum_ways(lattice, self.chances[lattice.pieces])
-            scores.append(np.add.reduceat(np.where(lattice.free[1:, None], sums[1:], 0), offsets[:-1], axis=0))
-        return np.concatenate(scores)
+            scores[some] = np.add.reduceat(np.where(lattice.free[1:, None], sums[1:], 0), offsets[:-1], axis=0)
+        return scores
 
     def identify(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text, and its chance among all languages learnt."""
