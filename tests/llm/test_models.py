@@ -17,7 +17,7 @@ from crease.llm import toxicity
 from crease.llm.archives import convert_archives, digest, parse_arc, parse_warc, read_warc, write_record
 from crease.llm.language_id import Speller, document_languages, identify_languages
 from crease.llm.quality_classifier import THRESHOLD, describe, document_quality, fit_classifier, score_quality
-from crease.llm.quality_rules import judge_documents
+from crease.llm.quality_rules import STATISTICS, TREES, Forest, calibrate, compare_by, judge_documents, weigh_leaves
 from crease.llm.sampling import held_out
 from crease.llm.toxicity import document_toxicity, fit_machine, score_toxicity
 from crease.sources.tables import read_table
@@ -211,3 +211,13 @@ def test_archive_folder_is_converted(spark, tmp_path):
     assert {key for key, row in found.items() if row.record_type == "revisit"} == {("0", "1999"), ("1", "1999")}
     assert all(found[i, "1999"].refers_to == found[i, "2001"].record_id for i in "01")
     assert found["1", "2001"].payload == b"same in both" and found["2", "1999"].payload == b"only in 1999"
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    known = spark.range(3000).select(*[(F.col("id") * (k + 3) % 97 + 1).alias(name) for k, name in enumerate(STATISTICS)])
+    forest, found = Forest(compare_by(known.limit(300).toPandas())), {}
+    monkeypatch.setattr(forest, "weigh", lambda leaves, counts: found.update(rows=counts.sum()))
+    weigh_leaves(forest, known)
+    assert found["rows"] == 3000 * TREES
+    scores = np.array([0.3, 0.4, 0.6, 0.7])
+    assert calibrate(scores, np.array([90, 10, 0, 0]), np.array([0, 0, 4, 1])) == 0.5
