@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.functions.partitions import tasks_for
+
 BALL_KEYS = ["match_id", "innings_number", "over_number", "ball"]
 
 
 def keep_latest_copy(balls: DataFrame) -> DataFrame:
     """Each match's rows of its latest day only, and each of its deliveries once; a match without any day is kept.
 
-    Both steps, and later aggregates by match, share one shuffle by match.
+    The rows are dealt by match, to as many tasks as they need, and sorted once:
+    the latest day comes first, and copies of a delivery follow each other. Later
+    aggregates by match need no other shuffle.
     """
-    latest = F.max("dt").over(Window.partitionBy("match_id"))
-    return balls.withColumn("_latest", latest).where(F.col("dt").eqNullSafe(F.col("_latest"))).drop("_latest").dropDuplicates(BALL_KEYS)
+    ordered = Window.partitionBy("match_id").orderBy(F.col("dt").desc_nulls_last(), *BALL_KEYS[1:])
+    ball = F.struct("dt", *BALL_KEYS[1:])
+    marked = balls.repartition(tasks_for(balls), "match_id").withColumns({"_latest": F.first("dt").over(ordered), "_copy": ball.eqNullSafe(F.lag(ball).over(ordered))})
+    return marked.where(F.col("dt").eqNullSafe(F.col("_latest")) & ~F.col("_copy")).drop("_latest", "_copy")
 
 
 def repair_matches(stored: DataFrame, landed: DataFrame) -> DataFrame:
