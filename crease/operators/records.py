@@ -61,9 +61,10 @@ def career_records(balls: DataFrame) -> DataFrame:
                     part("wicket_player_id", F.lit(None).cast("string"), 0, none, 1, 0, none, none))
     needed = balls.select(*BALL_KEYS, "dt", "match_type", "gender", "batter_id", "batter_name", "batter_runs", "bowler_id", "bowler_name",
                           "total_runs", "is_wicket", "wicket_player_id")
-    innings = (keep_latest_copy(needed).select("match_id", "innings_number", "match_type", "gender", F.inline(parts)).where("player_id is not null")
-               .groupBy("match_id", "innings_number", "match_type", "gender", "player_id")
-               .agg(F.max("name").alias("name"), *[F.sum(m).alias(m) for m in ("faced", "runs", "out", "bowled", "conceded", "wickets")]))
+    keys, sums = ["match_id", "innings_number", "match_type", "gender", "player_id"], [F.sum(m).alias(m) for m in ("faced", "runs", "out", "bowled", "conceded", "wickets")]
+    # Summed per name first: Spark sorts all rows for the greatest of texts, but only hashes them for sums.
+    spelt = keep_latest_copy(needed).select(*keys[:-1], F.inline(parts)).where("player_id is not null").groupBy(*keys, "name").agg(*sums)
+    innings = spelt.groupBy(*keys).agg(F.max("name").alias("name"), *sums)
     batted, bowled = c("faced") > 0, c("bowled") > 0
     careers = innings.groupBy("match_type", "gender", "player_id").agg(
         F.max("name").alias("player_name"), F.count_if(batted).alias("innings_batted"), F.sum("runs").alias("runs"),
