@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.joins import broadcast_derived, broadcast_if_small
+from crease.functions.partitions import tasks_for
 from crease.functions.ratios import ratio_min_one, round_half_even_2
 
 
@@ -157,9 +158,12 @@ def run_race(cumulative: DataFrame) -> DataFrame:
 
 
 def run_race_matrix(race: DataFrame, days: list) -> DataFrame:
-    """Pivots the long race to one row per batter and one column per day (ISO text)."""
+    """Pivots the long race to one row per batter and one column per day (ISO text).
+
+    A batter's row is wide while it is filled, so the batters are dealt to as many tasks as the race has rows for.
+    """
     labels = [d.isoformat() for d in days]
-    return (race.withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
+    return (race.repartition(tasks_for(race), "batter_id").withColumn("day", F.date_format("dt", "yyyy-MM-dd"))
             .groupBy("batter_id").pivot("day", labels).agg(F.first("cumulative_runs")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.partitions import tasks_for
+from crease.operators.leaderboards import run_race_matrix
 from crease.operators.records import keep_latest_copy
 
 MANY = 5_000_000
@@ -24,3 +25,8 @@ def test_copies_are_sought_in_tasks_of_bounded_size(spark):
     balls = spark.range(MANY).select(F.col("id").cast("string").alias("match_id"), F.lit(0).alias("innings_number"), F.lit(0).alias("over_number"),
                                      F.lit(0).alias("ball"), F.current_date().alias("dt"))
     assert "RepartitionByExpression [match_id" in plan(keep_latest_copy(balls)) and "], 10" in plan(keep_latest_copy(balls))
+
+
+def test_the_race_matrix_is_filled_in_tasks_of_bounded_size(spark):
+    race = spark.range(MANY).select(F.col("id").cast("string").alias("batter_id"), F.current_date().alias("dt"), F.col("id").alias("cumulative_runs"))
+    assert "], 10" in plan(run_race_matrix(race, []))
