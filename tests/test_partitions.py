@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.partitions import tasks_for
+from crease.operators import model as mdl
 from crease.operators.leaderboards import run_race_matrix
 from crease.operators.records import keep_latest_copy
 
@@ -30,3 +31,11 @@ def test_copies_are_sought_in_tasks_of_bounded_size(spark):
 def test_the_race_matrix_is_filled_in_tasks_of_bounded_size(spark):
     race = spark.range(MANY).select(F.col("id").cast("string").alias("batter_id"), F.current_date().alias("dt"), F.col("id").alias("cumulative_runs"))
     assert "], 10" in plan(run_race_matrix(race, []))
+
+
+def test_training_rows_are_spread(spark, monkeypatch):
+    rows = spark.range(100).coalesce(1).selectExpr("cast(id % 20 as string) as match_id", "current_date() as dt", "id as player_id")
+    assert mdl.spread_for_training(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(mdl, "TRAINING_ROWS_PER_TASK", 10)
+    spread = mdl.spread_for_training(rows)
+    assert spread.rdd.getNumPartitions() == 10 and spread.count() == 100
