@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.partitions import tasks_for
+from crease.operators import features as ft
 from crease.operators import model as mdl
 from crease.operators.leaderboards import run_race_matrix
 from crease.operators.records import keep_latest_copy
@@ -39,3 +40,12 @@ def test_training_rows_are_spread(spark, monkeypatch):
     monkeypatch.setattr(mdl, "TRAINING_ROWS_PER_TASK", 10)
     spread = mdl.spread_for_training(rows)
     assert spread.rdd.getNumPartitions() == 10 and spread.count() == 100
+
+
+def test_snapshot_pairs_are_never_broadcast(spark):
+    pairs = spark.sql("select 1 as request_id, 'a' as player_id, 'Oval' as venue_name, date'2020-01-10' as as_of, 1 as is_male")
+    sums = ", ".join(f"5L as {measure}" for measure in [*ft.MEASURE_STEMS, *ft.FIELDING])
+    history = spark.sql(f"select 'a' as player_id, 1 as is_male, 'Oval' as venue_name, date'2020-01-01' as dt, {sums}")
+    found = ft.snapshot_sums(pairs, history)
+    assert "strategy=merge" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().batter_runs_30D == 5
