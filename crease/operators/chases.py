@@ -49,17 +49,27 @@ def state_inputs() -> list[Column]:
     return [F.col("runs_needed") / F.sqrt(left), F.sqrt(left), standing / F.lit(float(WICKETS)), F.log1p(F.greatest("runs_needed", F.lit(0)))]
 
 
-def fit_fold(states: DataFrame, fold: int) -> list[float]:
+def count_states(rows: DataFrame) -> DataFrame:
+    """How many balls of each fold were bowled in each state, by the result: one row per state and result, ``balls`` with a count per fold."""
+    per_fold = F.array(*[F.count_if(F.col("fold") == fold) for fold in range(FOLDS)])
+    return rows.where("runs_needed > 0").groupBy(*STATE, "chase_won").agg(per_fold.alias("balls"))
+
+
+def fit_fold(counts: DataFrame, fold: int) -> list[float]:
     """Intercept and weights learnt from all matches outside ``fold``; all 0, an even chance, where there are none.
 
-    The counts are sorted into one partition, so that equal input gives equal weights to the last bit.
+    ``counts`` are written counts of states. They are read and sorted in one task, so that
+    equal input gives equal weights to the last bit; nothing is summed there, as each
+    partition summed within one task would add to its memory.
     """
-    counts = states.where(F.col("fold") != fold).groupBy(*STATE, "chase_won").agg(F.sum("balls").alias("balls")).coalesce(1).sortWithinPartitions(*STATE, "chase_won")
-    rows = counts.select(array_to_vector(F.array(*state_inputs())).alias("features"), F.col("chase_won").cast("double").alias("label"), F.col("balls").cast("double").alias("weight"))
-    results = {row.chase_won for row in states.where(F.col("fold") != fold).select("chase_won").distinct().collect()}
+    others = F.aggregate("balls", F.lit(0).cast("long"), lambda total, balls: total + balls) - F.get("balls", F.lit(fold))
+    learnt = counts.select(*STATE, "chase_won", others.alias("weight")).where("weight > 0")
+    results = {row.chase_won for row in learnt.select("chase_won").distinct().collect()}
     if len(results) < 2:
         # Without both results there is nothing to weigh: the chance is that of the only one.
         return [{0: -30.0, 1: 30.0}[results.pop()] if results else 0.0] + [0.0] * len(state_inputs())
+    rows = learnt.coalesce(1).sortWithinPartitions(*STATE, "chase_won").select(
+        array_to_vector(F.array(*state_inputs())).alias("features"), F.col("chase_won").cast("double").alias("label"), F.col("weight").cast("double"))
     model = LogisticRegression(regParam=PENALTY, weightCol="weight").fit(rows)
     return [float(model.intercept), *map(float, model.coefficients)]
 
@@ -71,7 +81,7 @@ def win_probability(balls: DataFrame, seed: int = 42) -> DataFrame:
     1 once no runs are needed.
     """
     rows = materialize(chase_states(balls, seed), "chases")
-    counts = materialize(rows.where("runs_needed > 0").groupBy("fold", *STATE, "chase_won").agg(F.count("*").alias("balls")), "chase_states")
+    counts = materialize(count_states(rows), "chase_states")
     weights = F.array(*[F.array(*map(F.lit, fit_fold(counts, fold))) for fold in range(FOLDS)])
     own = F.get(weights, F.col("fold"))
     total = sum((F.get(own, k + 1) * value for k, value in enumerate(state_inputs())), F.get(own, 0))

@@ -101,3 +101,10 @@ def test_candidates_are_judged_on_all_rows_and_the_best_is_saved(spark, small_di
     best = min(rows, key=lambda r: (r.rmse, r.candidate))
     assert [r.candidate for r in rows if r.best] == [best.candidate]
     assert mdl.load_trees(f"{tmp_path}/selected_model").numFeatures == best.n_inputs
+
+
+def test_a_state_is_counted_in_one_row_for_all_folds(spark):
+    # Made up for the test: one state in three chases of two folds, and one with nothing left to win.
+    states = spark.createDataFrame([(10, 60, 3, 1, 0), (10, 60, 3, 1, 0), (10, 60, 3, 1, 4), (10, 60, 3, 0, 4), (0, 61, 3, 1, 4)],
+                                   "runs_needed long, balls_bowled long, wickets_lost long, chase_won int, fold int")
+    assert sorted(map(tuple, chases.count_states(states).collect())) == [(10, 60, 3, 0, [0, 0, 0, 0, 1]), (10, 60, 3, 1, [2, 0, 0, 0, 1])]
