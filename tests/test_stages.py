@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from crease.operators.stages import role_rows
 from crease.plans import stages
 from tests.compare import assert_same
 
@@ -42,3 +43,15 @@ def test_counts_never_shrink_as_the_horizon_grows(spark, sf_dir, tmp_path):
             | (F.col(f"{stem}_300D") > F.col(f"{stem}_1000D")) | (F.col(f"{stem}_1000D_venue") > F.col(f"{stem}_1000D"))
     assert df.where(bad).count() == 0
     assert df.where(F.col("batter_runs_30D") < F.col("batter_run_sum")).count() == 0
+
+
+def test_maidens_of_a_long_match_without_sorting(spark):
+    # Made up for the test: one bowler's 131 overs, every second one without runs.
+    balls = spark.range(131 * 6).selectExpr(
+        "'m' as match_id", "date'2024-01-01' as dt", "'v' as venue_name", "'male' as gender", "'a' as batter_id", "'b' as bowler_id", "'A' as batter_name",
+        "if(id % 2 = 0, 'B', 'BB') as bowler_name", "cast(null as string) as wicket_player_id", "cast(null as string) as wicket_fielder_id",
+        "cast(null as string) as wicket_fielder_name", "0L as batter_runs", "id div 6 % 2 as total_runs", "0L as is_wicket", "id div 6 as over_number")
+    for names in (True, False):
+        found = role_rows(balls, names=names).where("bowl_balls > 0").first()
+        assert (found.bowl_balls, found.bowl_runs, found.bowl_maidens) == (786, 390, 66)
+    assert "SortAggregate" not in role_rows(balls, names=False)._jdf.queryExecution().executedPlan().toString()
