@@ -24,9 +24,22 @@ def keep_latest_copy(balls: DataFrame) -> DataFrame:
 
 
 def repair_matches(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """``landed`` in full, and one copy of every other stored match."""
-    others = stored.join(landed.select("match_id").distinct(), "match_id", "left_anti").select(stored.columns)
-    return keep_latest_copy(others).unionByName(landed)
+    """``landed`` in full, and one copy of every other stored match; dealt by day, and sorted by day and match.
+
+    What goes is found on (match, day) pairs alone. Each pair that goes then joins the
+    deliveries of its day as a row of its own, sorted ahead of them, so the wide rows are
+    shuffled and sorted once, for the copies and for writing by day alike.
+    """
+    days = stored.select("match_id", "dt").distinct().withColumn("_latest", F.max("dt").over(Window.partitionBy("match_id")))
+    replaced = landed.select("match_id").distinct().withColumn("_replaced", F.lit(True))
+    gone = days.join(replaced, "match_id", "left").where(F.col("_replaced") | ~F.col("dt").eqNullSafe(F.col("_latest")))
+    rows = (stored.withColumn("_kind", F.lit("stored")).unionByName(landed.withColumn("_kind", F.lit("landed")))
+            .unionByName(gone.select("match_id", "dt", F.lit("gone").alias("_kind")), allowMissingColumns=True))
+    ordered = Window.partitionBy("dt", "match_id").orderBy("_kind", *BALL_KEYS[1:])
+    ball = F.struct("_kind", *BALL_KEYS[1:])
+    marked = rows.repartition(tasks_for(stored), "dt").withColumns({"_first": F.first("_kind").over(ordered), "_copy": ball.eqNullSafe(F.lag(ball).over(ordered))})
+    kept = (F.col("_kind") == "landed") | ((F.col("_kind") == "stored") & (F.col("_first") != "gone") & ~F.col("_copy"))
+    return marked.where(kept).select(stored.columns)
 
 
 def match_scorecards(roles: DataFrame) -> DataFrame:

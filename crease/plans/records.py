@@ -12,7 +12,7 @@ from crease.operators.stages import role_rows
 from crease.plans.ingest import flatten_deliveries
 from crease.plans.stages import feature_balls
 from crease.session import job_folder, materialize, output_path
-from crease.sources.tables import DELIVERIES_SCHEMA, DELIVERY_COLUMNS, read_back, read_deliveries, write_by_date
+from crease.sources.tables import DELIVERIES_SCHEMA, DELIVERY_COLUMNS, read_back, read_deliveries
 
 
 def match_scorecards(spark: SparkSession, data_dir: str, match_id: str | None = None, dt: date | str | None = None,
@@ -48,7 +48,8 @@ def repair_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Writes and returns the deliveries with every landed match replaced and one copy of each other match."""
     path = output_path(spark, "deliveries", job_folder(spark, "repair_deliveries", out_dir))
     landed = materialize(flatten_deliveries(spark, data_dir).select(DELIVERY_COLUMNS), "landed")
-    write_by_date(records.repair_matches(read_deliveries(spark, data_dir), landed), path)
+    # The rows come dealt and sorted by day, so each day is one file without another shuffle.
+    records.repair_matches(read_deliveries(spark, data_dir), landed).write.mode("overwrite").partitionBy("dt").parquet(path)
     return read_back(spark, path, DELIVERIES_SCHEMA)
 
 

@@ -49,3 +49,10 @@ def test_a_match_without_a_date_stays(spark, small_dir):
     undated = stored.where(F.col("match_id") == stored.agg(F.min("match_id")).first()[0]).withColumn("dt", F.lit(None).cast("date"))
     kept = repair_matches(undated.unionByName(undated), undated.limit(0))
     assert spark_rows(kept) == spark_rows(undated.dropDuplicates(BALL_KEYS))
+
+
+def test_repaired_matches_come_dealt_by_day(spark, small_dir):
+    stored = read_deliveries(spark, small_dir).withColumn("dt", F.lit(dt.date(2030, 1, 1)))
+    repaired = repair_matches(stored, stored.limit(0))
+    assert repaired.select(F.spark_partition_id()).distinct().count() == 1
+    assert repaired.count() == stored.select(BALL_KEYS).distinct().count()
