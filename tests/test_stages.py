@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from crease.operators.rolling import trailing_sum
 from crease.operators.stages import role_rows
 from crease.plans import stages
 from tests.compare import assert_same
@@ -55,3 +59,12 @@ def test_maidens_of_a_long_match_without_sorting(spark):
         found = role_rows(balls, names=names).where("bowl_balls > 0").first()
         assert (found.bowl_balls, found.bowl_runs, found.bowl_maidens) == (786, 390, 66)
     assert "SortAggregate" not in role_rows(balls, names=False)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_trailing_sums_are_those_of_a_sliding_window(spark):
+    rows = spark.range(400).selectExpr("id % 3 as player", "cast(id * id % 701 as int) as day", "if(id % 5 < 3, null, id % 7) as runs").groupBy("player", "day").agg(F.sum("runs").alias("runs"))
+    by_day = Window.partitionBy("player").orderBy("day")
+    for first, last in ((-30, 0), (-29, -1), (-2, 0)):
+        both = rows.select(trailing_sum("runs", by_day, first, last).alias("found"), F.sum("runs").over(by_day.rangeBetween(first, last)).alias("expected"))
+        assert both.where("not found <=> expected").count() == 0
+    assert "RangeFrame, -" not in rows.select(trailing_sum("runs", by_day, -30))._jdf.queryExecution().executedPlan().toString()
