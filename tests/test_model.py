@@ -107,6 +107,18 @@ def test_model_laws(spark, trained):
     assert rmse < base
 
 
+def test_training_assembles_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value: int) -> int:
+        read.add(1)
+        return value
+
+    rows = spark.range(200).selectExpr("cast(id % 20 as string) as match_id", "id as fantasy_points", "id % 7 as b", "id as player_id").withColumn("a", F.udf(counted, "long")("player_id"))
+    mdl.fit_trees(rows, ["a", "b"], rounds=1)
+    assert read.value == 200
+
+
 def test_importances(spark, trained):
     fitted = trained[0]
     imp = mdl.importances(fitted, jobs.MODEL_INPUTS)

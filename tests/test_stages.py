@@ -61,6 +61,11 @@ def test_maidens_of_a_long_match_without_sorting(spark):
     assert "SortAggregate" not in role_rows(balls, names=False)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_role_records_are_built_by_compiled_code(spark, small_dir):
+    # A lambda function in the plan would have Spark interpret all that it encloses, for every ball.
+    assert "lambda" not in role_rows(stages.feature_balls(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_trailing_sums_are_those_of_a_sliding_window(spark):
     rows = spark.range(400).selectExpr("id % 3 as player", "cast(id * id % 701 as int) as day", "if(id % 5 < 3, null, id % 7) as runs").groupBy("player", "day").agg(F.sum("runs").alias("runs"))
     by_day = Window.partitionBy("player").orderBy("day")
