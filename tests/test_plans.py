@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from crease.plans import audit, impact, leaderboards, lookback, ranking, stages
+from crease.plans import audit, forecasts, impact, leaderboards, lookback, ranking, stages
 from crease.session import materialize
 
 # Job, and the most shuffles its physical plan may hold (adaptive execution off, so
@@ -61,3 +61,11 @@ def test_impact_reads_the_deliveries_once(spark, sf_dir, static_plans, monkeypat
     monkeypatch.setattr(impact, "materialize", lambda df, name: written.append(_plan(df)) or materialize(df, name))
     plans = [_plan(job(spark, sf_dir)), *written]
     assert sum(len(re.findall(r"FileScan parquet \[[^\]]*batter_runs", plan)) for plan in plans) == 1
+
+
+def test_candidate_rows_are_made_without_player_names(spark, small_dir, static_plans, monkeypatch):
+    written = []
+    monkeypatch.setattr(stages, "materialize", lambda df, name: written.append(_plan(df)) or materialize(df, name))
+    monkeypatch.setattr(forecasts, "compare_candidates", lambda rows, path: rows)
+    assert forecasts.model_selection(spark, small_dir).count() > 0
+    assert len(written) == 1 and "batter_name" not in written[0] and "SortAggregate" not in written[0]
